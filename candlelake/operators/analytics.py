@@ -155,20 +155,21 @@ def return_histogram(features: DataFrame, bins: int = 50, column: str = "price_c
     """
     per_series = Window.partitionBy(*SERIES_KEY)
     values = features.select(*SERIES_KEY, F.col(column).alias("x")).filter(F.col("x").isNotNull())
-    with_range = values.withColumn("m", F.min("x").over(per_series)).withColumn(
-        "M", F.max("x").over(per_series)
+    with_range = values.withColumn("lo", F.min("x").over(per_series)).withColumn(
+        "hi", F.max("x").over(per_series)
     )
-    width = (F.col("M") - F.col("m")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("x") - F.col("m")) / width).cast("int") + 1
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    raw_bin = F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int") + 1
     binned = with_range.withColumn("w", width).withColumn(
         "bin",
-        F.when(F.col("M") == F.col("m"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))),
+        F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))),
     )
-    return binned.groupBy(*SERIES_KEY, "bin", "m", "w").agg(F.count(F.lit(1)).alias("count")).select(
+    counted = binned.groupBy(*SERIES_KEY, "bin", "lo", "w").agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(
         *SERIES_KEY,
         "bin",
-        (F.col("m") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-        (F.col("m") + F.col("bin") * F.col("w")).alias("upper"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
         "count",
     )
 

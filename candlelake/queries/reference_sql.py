@@ -1,3 +1,522 @@
-"""DuckDB reference SQL for the jobs, over the tables registered as views under their names."""
+"""DuckDB reference SQL for the jobs, over the tables registered as views under their names.
 
-QUERIES: dict[str, str] = {}
+Each statement restates a job's result from its definition, independently of the Spark code:
+lineage from the path, strict parsing of the bar start, the survivor rule, the indicator
+formulas and so on. ``QUERIES`` maps job names to statements.
+"""
+
+# Ticker and interval from the path: the named layout first, then partition folders.
+_NAMED = r"'/([A-Z0-9]{3,6})/(1[dm])/'"
+_FOLDER = r"'(?:^|/)ticker=([A-Z0-9]{3,6})/interval=(1[dm])/'"
+# A bar start: a date, optionally a space and a 24-hour time.
+_BAR_TIME = r"'^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$'"
+
+
+def _lineage(group: int) -> str:
+    return (
+        f"CASE WHEN regexp_matches(file_path, {_NAMED}) "
+        f"THEN regexp_extract(file_path, {_NAMED}, {group}) "
+        f"ELSE nullif(regexp_extract(file_path, {_FOLDER}, {group}), '') END"
+    )
+
+
+TYPED_ALL_CTE = f"""
+trimmed AS (
+    SELECT *, regexp_replace(begin, '^\\s+|\\s+$', '', 'g') AS b FROM raw_candles
+),
+typed_all AS (
+    SELECT
+        file_path,
+        file_path LIKE '%.json' AS is_json,
+        {_lineage(1)} AS ticker,
+        {_lineage(2)} AS "interval",
+        CASE WHEN regexp_matches(b, {_BAR_TIME}) THEN
+            CASE WHEN length(b) = 10 THEN try_strptime(b, '%Y-%m-%d')
+                 ELSE try_strptime(b, '%Y-%m-%d %H:%M:%S') END
+        END::TIMESTAMP AS ts,
+        open, high, low, close, volume
+    FROM trimmed
+),
+typed AS (
+    SELECT ticker, "interval", ts, open, high, low, close, volume FROM typed_all WHERE is_json
+)"""
+
+SILVER_CTE = (
+    TYPED_ALL_CTE
+    + """,
+usable AS (
+    SELECT * FROM typed
+    WHERE ticker IS NOT NULL AND "interval" IS NOT NULL AND ts IS NOT NULL
+      AND close IS NOT NULL AND NOT isnan(close)
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY ticker, "interval", ts
+        ORDER BY volume DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+                 low DESC NULLS LAST, open DESC NULLS LAST) AS rn
+    FROM usable
+),
+silver AS (
+    SELECT ticker, "interval", ts, open, high, low, close, volume FROM ranked WHERE rn = 1
+)"""
+)
+
+GOLD_CTE = (
+    SILVER_CTE
+    + """,
+changes AS (
+    SELECT *, close - lag(close) OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS change
+    FROM silver
+),
+gains AS (
+    SELECT *, CASE WHEN change > 0 THEN change ELSE 0 END AS gain,
+              CASE WHEN change < 0 THEN -change ELSE 0 END AS loss
+    FROM changes
+),
+indicators AS (
+    SELECT *,
+        avg(close) OVER (PARTITION BY ticker, "interval" ORDER BY ts
+                         ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+        avg(gain) OVER (PARTITION BY ticker, "interval" ORDER BY ts
+                        ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_gain,
+        avg(loss) OVER (PARTITION BY ticker, "interval" ORDER BY ts
+                        ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_loss
+    FROM gains
+),
+gold AS (
+    SELECT ticker, "interval", ts, open, high, low, close, volume, sma_20,
+        coalesce(CASE WHEN avg_loss = 0 THEN 100.0
+                      ELSE 100.0 - 100.0 / (1.0 + avg_gain / avg_loss) END, 50.0) AS rsi_14,
+        TIMESTAMP '2025-01-10 00:00:00' AS created_at
+    FROM indicators
+)"""
+)
+
+METRICS = 'ticker, "interval", ts, open, high, low, close, volume, sma_20, rsi_14'
+SILVER_COLS = 'ticker, "interval", ts, open, high, low, close, volume'
+
+
+def _slice(limit: int) -> str:
+    return f""",
+newest AS (
+    SELECT {METRICS},
+        row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts DESC) AS rank_desc
+    FROM gold
+),
+slice AS (SELECT {METRICS} FROM newest WHERE rank_desc <= {limit})"""
+
+
+FEATURES_CTE = (
+    GOLD_CTE
+    + _slice(5000)
+    + """,
+features AS (
+    SELECT *, high - low AS volatility,
+        CASE WHEN prev_close <> 0 THEN (close / prev_close - 1.0) * 100.0 END AS price_change
+    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS prev_close
+          FROM slice)
+)"""
+)
+
+FEATURE_COLS = METRICS + ", volatility, price_change"
+
+CAST_CANDLES_SQL = f"WITH {TYPED_ALL_CTE} SELECT * FROM typed"
+
+DROP_INCOMPLETE_SQL = f"WITH {SILVER_CTE} SELECT {SILVER_COLS} FROM usable"
+
+SILVER_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
+
+FILTER_TICKERS_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver WHERE ticker IN ('ZRVK', '0007')"
+
+SCAN_SILVER_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver WHERE ticker IN ('0007')"
+
+PATH_LINEAGE_SQL = f"""
+SELECT DISTINCT file_path, {_lineage(1)} AS ticker, {_lineage(2)} AS "interval"
+FROM raw_candles WHERE file_path LIKE '%.json'
+"""
+
+BRONZE_REJECT_REPORT_SQL = f"""
+WITH {TYPED_ALL_CTE},
+staged AS (
+    SELECT *, CASE
+        WHEN NOT is_json THEN 'not_json'
+        WHEN ticker IS NULL OR "interval" IS NULL THEN 'bad_path'
+        WHEN ts IS NULL THEN 'bad_time'
+        WHEN close IS NULL OR isnan(close) THEN 'no_close'
+        ELSE 'candidate' END AS stage
+    FROM typed_all
+),
+labelled AS (
+    SELECT CASE WHEN stage <> 'candidate' THEN stage
+                WHEN row_number() OVER (PARTITION BY stage, ticker, "interval", ts) = 1 THEN 'kept'
+                ELSE 'duplicate' END AS reason
+    FROM staged
+),
+reasons(reason) AS (VALUES ('not_json'), ('bad_path'), ('bad_time'), ('no_close'), ('duplicate'), ('kept'))
+SELECT r.reason, count(l.reason)::BIGINT AS "rows"
+FROM reasons r LEFT JOIN labelled l USING (reason)
+GROUP BY r.reason
+"""
+
+CHECK_GOLD_KEYS_SQL = f"""
+WITH {TYPED_ALL_CTE}
+SELECT ticker, "interval", ts, count(*)::BIGINT AS "rows",
+    CASE WHEN ticker IS NULL OR "interval" IS NULL OR ts IS NULL THEN 'null_key' ELSE 'repeated' END
+        AS problem
+FROM typed
+GROUP BY ticker, "interval", ts
+HAVING ticker IS NULL OR "interval" IS NULL OR ts IS NULL OR count(*) > 1
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH {SILVER_CTE}
+SELECT ticker, "interval", count(*)::BIGINT AS bars, min(ts) AS first_ts, max(ts) AS last_ts,
+    count(DISTINCT CAST(ts AS DATE))::BIGINT AS days
+FROM silver GROUP BY ticker, "interval"
+"""
+
+SMA_20_SQL = f'WITH {GOLD_CTE} SELECT ticker, "interval", ts, close, sma_20 FROM indicators'
+
+PRICE_GAIN_LOSS_SQL = (
+    f'WITH {GOLD_CTE} SELECT ticker, "interval", ts, close, change, gain::DOUBLE AS gain, '
+    "loss::DOUBLE AS loss FROM gains"
+)
+
+AVG_GAIN_LOSS_14_SQL = f'WITH {GOLD_CTE} SELECT ticker, "interval", ts, avg_gain, avg_loss FROM indicators'
+
+RSI_14_SQL = f'WITH {GOLD_CTE} SELECT ticker, "interval", ts, close, rsi_14 FROM gold'
+
+GOLD_SQL = f"WITH {GOLD_CTE} SELECT * FROM gold"
+
+PCT_CHANGE_SQL = f"""
+WITH {GOLD_CTE}
+SELECT ticker, "interval", ts, close,
+    CASE WHEN prev_close <> 0 THEN (close / prev_close - 1.0) * 100.0 END AS price_change
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS prev_close FROM gold)
+"""
+
+BAR_RANGE_SQL = f'WITH {GOLD_CTE} SELECT ticker, "interval", ts, high, low, high - low AS volatility FROM gold'
+
+SELECT_SERIES_SQL = f"""
+WITH {GOLD_CTE} SELECT {METRICS} FROM gold WHERE ticker = 'ZRVK' AND "interval" = '1d' ORDER BY ts
+"""
+
+LATEST_N_BARS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT * FROM (SELECT {METRICS} FROM gold WHERE ticker = 'ZRVK' AND "interval" = '1d'
+               ORDER BY ts DESC LIMIT 5000)
+ORDER BY ts
+"""
+
+LATEST_N_BARS_ALL_SERIES_SQL = f"WITH {GOLD_CTE}{_slice(1000)} SELECT * FROM slice"
+
+NEWEST_5000_PER_SERIES_SQL = f"WITH {GOLD_CTE}{_slice(5000)} SELECT * FROM slice"
+
+LIST_TICKERS_SQL = f"WITH {GOLD_CTE} SELECT DISTINCT ticker FROM gold ORDER BY ticker"
+
+FEATURE_PRESET_SQL = f"WITH {FEATURES_CTE} SELECT {FEATURE_COLS} FROM features"
+
+PREVIEW_ROWS_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT {FEATURE_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS rank_asc
+    FROM features)
+WHERE rank_asc <= 3
+"""
+
+PRICE_VS_SMA_LONG_SQL = f"""
+WITH {GOLD_CTE}{_slice(5000)}
+SELECT ticker, "interval", ts, 'close' AS variable, close AS value FROM slice
+UNION ALL
+SELECT ticker, "interval", ts, 'sma_20' AS variable, sma_20 AS value FROM slice
+"""
+
+RETURN_HISTOGRAM_SQL = f"""
+WITH {FEATURES_CTE},
+vals AS (
+    SELECT ticker, "interval", price_change AS x,
+        min(price_change) OVER (PARTITION BY ticker, "interval") AS m,
+        max(price_change) OVER (PARTITION BY ticker, "interval") AS mx
+    FROM features WHERE price_change IS NOT NULL
+),
+binned AS (
+    SELECT ticker, "interval", m, (mx - m) / 50.0 AS w,
+        CASE WHEN mx = m THEN 1
+             ELSE least(CAST(floor((x - m) / ((mx - m) / 50.0)) AS INTEGER) + 1, 50) END AS bin
+    FROM vals
+)
+SELECT ticker, "interval", bin, m + (bin - 1) * w AS lower, m + bin * w AS upper,
+    count(*)::BIGINT AS count
+FROM binned GROUP BY ticker, "interval", bin, m, w
+"""
+
+ANALYSIS_RESULT_SUMMARY_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT ticker, "interval", count(*)::BIGINT AS "rows", 12 AS columns, min(ts) AS first_ts,
+    max(CASE WHEN rank_asc <= 3 THEN ts END) AS preview_last_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS rank_asc
+      FROM features)
+GROUP BY ticker, "interval"
+"""
+
+DATASET_SUMMARY_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT 'bronze' AS stage, count(*)::BIGINT AS "rows", 8 AS columns
+    FROM raw_candles WHERE file_path LIKE '%.json'
+UNION ALL SELECT 'silver', count(*)::BIGINT, 8 FROM silver
+UNION ALL SELECT 'gold', count(*)::BIGINT, 11 FROM gold
+UNION ALL SELECT 'analysis', count(*)::BIGINT, 12 FROM features
+"""
+
+# Tickers typed into requests: trimmed of Unicode white space, upper-cased, empties dropped.
+NORMALIZED_CTE = r"""
+typed_tickers AS (
+    SELECT request_id, years_back, requested_at, unnest(tickers) AS raw_ticker FROM fetch_requests
+),
+normalized AS (
+    SELECT DISTINCT request_id, years_back, requested_at,
+        nullif(upper(regexp_replace(raw_ticker, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS ticker
+    FROM typed_tickers
+),
+requested AS (
+    SELECT *, ticker = 'IXCMP' AS is_index FROM normalized WHERE ticker IS NOT NULL
+)"""
+
+NORMALIZE_TICKERS_SQL = f"""
+WITH {NORMALIZED_CTE}
+SELECT request_id, ticker, is_index,
+    CASE WHEN is_index THEN 'index' ELSE 'shares' END AS market,
+    CASE WHEN is_index THEN 'SNDX' ELSE 'TQBR' END AS board
+FROM requested
+"""
+
+PLAN_CTE = (
+    NORMALIZED_CTE
+    + """,
+years AS (
+    SELECT request_id, ticker, is_index, CAST(requested_at AS DATE) AS as_of,
+        unnest(generate_series(year(CAST(requested_at AS DATE)) - coalesce(years_back, 3),
+                               year(CAST(requested_at AS DATE)))) AS year
+    FROM requested
+),
+daily AS (
+    SELECT request_id, ticker, is_index, '1d' AS "interval", 24 AS interval_code,
+        CAST(year AS INTEGER) AS year, CAST(NULL AS INTEGER) AS month
+    FROM years
+),
+minute AS (
+    SELECT request_id, ticker, is_index, '1m' AS "interval", 1 AS interval_code,
+        CAST(year AS INTEGER) AS year, CAST(m AS INTEGER) AS month
+    FROM (SELECT *, unnest(generate_series(1, CASE WHEN year = year(as_of) THEN month(as_of) ELSE 12 END)) AS m
+          FROM years)
+),
+planned AS (SELECT * FROM daily UNION ALL SELECT * FROM minute),
+bounds AS (
+    SELECT DISTINCT ticker, "interval", year, month, is_index,
+        make_date(year, coalesce(month, 1), 1) AS start_date,
+        CASE WHEN "interval" = '1d' THEN make_date(year, 12, 31)
+             ELSE last_day(make_date(year, month, 1)) END AS end_date,
+        CASE WHEN "interval" = '1d' THEN ticker || '/1d/' || lpad(year::VARCHAR, 4, '0') || '.json'
+             ELSE ticker || '/1m/' || lpad(year::VARCHAR, 4, '0') || '/' || lpad(month::VARCHAR, 2, '0') || '.json'
+        END AS path
+    FROM planned
+),
+landed AS (
+    SELECT object_key AS key FROM lake_objects
+    UNION
+    SELECT regexp_extract(object_key, '^(raw/ticker=[^/]+/interval=[^/]+/year=[^/]+/month=[^/]+/)', 1)
+    FROM lake_objects
+),
+pending AS (
+    SELECT * FROM bounds b
+    WHERE 'raw/' || b.path NOT IN (SELECT key FROM landed)
+      AND ('raw/ticker=' || b.ticker || '/interval=' || b."interval" || '/year=' || b.year
+           || '/month=' || coalesce(b.month, 0) || '/') NOT IN (SELECT key FROM landed)
+)"""
+)
+
+PLAN_CHUNKS_SQL = f"WITH {PLAN_CTE} SELECT * FROM planned"
+
+CHUNK_BOUNDS_SQL = f"""
+WITH {PLAN_CTE} SELECT ticker, "interval", year, month, start_date, end_date, path FROM bounds
+"""
+
+PENDING_CHUNKS_SQL = f'WITH {PLAN_CTE} SELECT ticker, "interval", year, month, path FROM pending'
+
+PLAN_PENDING_CHUNKS_SQL = f"""
+WITH {PLAN_CTE}
+SELECT ticker, "interval", year, month, is_index, start_date, end_date, path FROM pending
+"""
+
+INTERVAL_AVAILABILITY_SQL = f"""
+WITH {GOLD_CTE}, {NORMALIZED_CTE},
+wanted AS (SELECT DISTINCT upper(ticker) AS ticker FROM requested),
+present AS (
+    SELECT ticker, bool_or("interval" = '1d') AS has_1d, bool_or("interval" = '1m') AS has_1m
+    FROM gold GROUP BY ticker
+)
+SELECT w.ticker, coalesce(has_1d, false) AS has_1d, coalesce(has_1m, false) AS has_1m,
+    CASE WHEN coalesce(has_1d, false) THEN '1d' WHEN coalesce(has_1m, false) THEN '1m' END
+        AS use_interval
+FROM wanted w LEFT JOIN present p USING (ticker)
+"""
+
+LAKE_NAMES_CTE = """
+names AS (
+    SELECT DISTINCT regexp_extract(object_key, '^raw/([^/]+)', 1) AS name FROM lake_objects
+),
+listed AS (
+    SELECT name AS ticker FROM names
+    WHERE name <> '' AND length(name) >= 3 AND lower(name) <> name AND upper(name) = name
+)"""
+
+LIST_LAKE_TICKERS_SQL = f"WITH {LAKE_NAMES_CTE} SELECT ticker FROM listed ORDER BY ticker"
+
+LINEAGE_LISTING_MISMATCH_SQL = f"""
+WITH {LAKE_NAMES_CTE},
+parsed AS (
+    SELECT DISTINCT nullif(regexp_extract(file_path, {_NAMED}, 1), '') AS name
+    FROM raw_candles WHERE file_path LIKE '%.json'
+),
+parsed_names AS (SELECT name FROM parsed WHERE name IS NOT NULL)
+SELECT coalesce(l.ticker, p.name) AS name, l.ticker IS NOT NULL AS listed, p.name IS NOT NULL AS parsed
+FROM listed l FULL OUTER JOIN parsed_names p ON l.ticker = p.name
+WHERE l.ticker IS NULL OR p.name IS NULL
+"""
+
+REFRESH_OPEN_CHUNKS_SQL = r"""
+WITH files AS (
+    SELECT modified_at,
+        CASE WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1d/(\d{4})\.json$')
+                 THEN regexp_extract(object_key, '^raw/([A-Z0-9]{3,6})/1d/(\d{4})\.json$', 1)
+             WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$')
+                 THEN regexp_extract(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$', 1)
+             WHEN regexp_matches(object_key, '^raw/ticker=([A-Z0-9]{3,6})/interval=(1[dm])/year=(\d+)/month=(\d+)/[^/]+\.json$')
+                 THEN regexp_extract(object_key, '^raw/ticker=([A-Z0-9]{3,6})/interval=(1[dm])/year=(\d+)/month=(\d+)/[^/]+\.json$', 1)
+        END AS ticker,
+        CASE WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1d/(\d{4})\.json$') THEN '1d'
+             WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$') THEN '1m'
+             ELSE regexp_extract(object_key, '^raw/ticker=([A-Z0-9]{3,6})/interval=(1[dm])/year=(\d+)/month=(\d+)/[^/]+\.json$', 2)
+        END AS "interval",
+        CAST(CASE WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1d/(\d{4})\.json$')
+                 THEN regexp_extract(object_key, '^raw/([A-Z0-9]{3,6})/1d/(\d{4})\.json$', 2)
+             WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$')
+                 THEN regexp_extract(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$', 2)
+             ELSE regexp_extract(object_key, '^raw/ticker=([A-Z0-9]{3,6})/interval=(1[dm])/year=(\d+)/month=(\d+)/[^/]+\.json$', 3)
+        END AS INTEGER) AS year,
+        CASE WHEN regexp_matches(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$')
+                 THEN CAST(regexp_extract(object_key, '^raw/([A-Z0-9]{3,6})/1m/(\d{4})/(\d{2})\.json$', 3) AS INTEGER)
+             WHEN regexp_matches(object_key, '^raw/ticker=([A-Z0-9]{3,6})/interval=(1[dm])/year=(\d+)/month=(\d+)/[^/]+\.json$')
+                 THEN nullif(CAST(regexp_extract(object_key, '^raw/ticker=([A-Z0-9]{3,6})/interval=(1[dm])/year=(\d+)/month=(\d+)/[^/]+\.json$', 4) AS INTEGER), 0)
+        END AS month
+    FROM lake_objects
+),
+chunks AS (
+    SELECT ticker, "interval", year, month, max(modified_at) AS last_modified
+    FROM files WHERE ticker IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM chunks
+WHERE last_modified < CASE
+    WHEN month IS NULL THEN CAST(make_date(year + 1, 1, 1) AS TIMESTAMP)
+    WHEN month BETWEEN 1 AND 12 THEN CAST(make_date(year, month, 1) + INTERVAL 1 MONTH AS TIMESTAMP)
+END
+"""
+
+RUN_LATEST_STATE_SQL = """
+WITH adds AS (SELECT run_id, max(seq) AS add_seq FROM run_events WHERE kind = 'add' GROUP BY run_id),
+since AS (
+    SELECT e.*, a.add_seq FROM run_events e JOIN adds a USING (run_id) WHERE e.seq >= a.add_seq
+)
+SELECT run_id,
+    arg_max(ticker, seq) FILTER (WHERE seq = add_seq) AS ticker,
+    arg_max(progress, seq) FILTER (WHERE seq = add_seq OR (kind = 'update' AND progress IS NOT NULL))
+        AS progress,
+    arg_max(status, seq) FILTER (WHERE seq = add_seq OR (kind = 'update' AND coalesce(status, '') <> ''))
+        AS status,
+    arg_max(state, seq) FILTER (WHERE seq = add_seq OR (kind = 'update' AND coalesce(state, '') <> ''))
+        AS state,
+    max(seq) AS last_seq
+FROM since GROUP BY run_id
+"""
+
+RUN_QUEUE_VIEW_SQL = f"""
+WITH latest AS ({RUN_LATEST_STATE_SQL})
+SELECT run_id, ticker, progress, status, state FROM latest
+ORDER BY CASE WHEN state = 'PENDING' THEN 0 ELSE 1 END, run_id
+LIMIT 5
+"""
+
+UPSERT_BY_KEY_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, name ORDER BY saved_at DESC, save_id DESC) AS rn,
+        min(saved_at) OVER (PARTITION BY user_id, name) AS first_saved
+    FROM analysis_saves
+),
+winners AS (SELECT user_id, name, code, first_saved FROM ranked WHERE rn = 1),
+existing AS (
+    SELECT t.id, t.user_id, t.name, coalesce(w.code, t.code) AS code, t.created_at
+    FROM saved_analyses t LEFT JOIN winners w ON t.user_id = w.user_id AND t.name = w.name
+),
+fresh AS (
+    SELECT w.* FROM winners w
+    WHERE NOT EXISTS (SELECT 1 FROM saved_analyses t WHERE t.user_id = w.user_id AND t.name = w.name)
+)
+SELECT * FROM existing
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM saved_analyses) + row_number() OVER (ORDER BY user_id, name) AS id,
+    user_id, name, code, first_saved AS created_at
+FROM fresh
+"""
+
+LIST_BY_OWNER_SQL = """
+SELECT o.username, a.id, a.name, a.code, a.created_at
+FROM saved_analyses a JOIN owners o ON a.user_id = o.id
+ORDER BY o.username, a.created_at DESC
+"""
+
+QUERIES = {
+    "cast_candles": CAST_CANDLES_SQL,
+    "drop_incomplete": DROP_INCOMPLETE_SQL,
+    "dedup_candles": SILVER_SQL,
+    "bronze_to_silver": SILVER_SQL,
+    "filter_tickers": FILTER_TICKERS_SQL,
+    "scan_silver": SCAN_SILVER_SQL,
+    "path_lineage": PATH_LINEAGE_SQL,
+    "bronze_reject_report": BRONZE_REJECT_REPORT_SQL,
+    "check_gold_keys": CHECK_GOLD_KEYS_SQL,
+    "series_coverage": SERIES_COVERAGE_SQL,
+    "sma_20": SMA_20_SQL,
+    "price_gain_loss": PRICE_GAIN_LOSS_SQL,
+    "avg_gain_loss_14": AVG_GAIN_LOSS_14_SQL,
+    "rsi_14": RSI_14_SQL,
+    "pct_change": PCT_CHANGE_SQL,
+    "bar_range": BAR_RANGE_SQL,
+    "gold_rows": GOLD_SQL,
+    "silver_to_gold": GOLD_SQL,
+    "select_series": SELECT_SERIES_SQL,
+    "latest_n_bars": LATEST_N_BARS_SQL,
+    "latest_n_bars_all_series": LATEST_N_BARS_ALL_SERIES_SQL,
+    "export_series_csv": NEWEST_5000_PER_SERIES_SQL,
+    "list_tickers": LIST_TICKERS_SQL,
+    "feature_preset": FEATURE_PRESET_SQL,
+    "apply_per_series": FEATURE_PRESET_SQL,
+    "export_analysis": FEATURE_PRESET_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "price_vs_sma_long": PRICE_VS_SMA_LONG_SQL,
+    "return_histogram": RETURN_HISTOGRAM_SQL,
+    "analysis_result_summary": ANALYSIS_RESULT_SUMMARY_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "normalize_tickers": NORMALIZE_TICKERS_SQL,
+    "plan_chunks": PLAN_CHUNKS_SQL,
+    "chunk_bounds": CHUNK_BOUNDS_SQL,
+    "pending_chunks": PENDING_CHUNKS_SQL,
+    "plan_pending_chunks": PLAN_PENDING_CHUNKS_SQL,
+    "interval_availability": INTERVAL_AVAILABILITY_SQL,
+    "list_lake_tickers": LIST_LAKE_TICKERS_SQL,
+    "lineage_listing_mismatch": LINEAGE_LISTING_MISMATCH_SQL,
+    "refresh_open_chunks": REFRESH_OPEN_CHUNKS_SQL,
+    "run_latest_state": RUN_LATEST_STATE_SQL,
+    "run_queue_view": RUN_QUEUE_VIEW_SQL,
+    "upsert_by_key": UPSERT_BY_KEY_SQL,
+    "list_by_owner": LIST_BY_OWNER_SQL,
+}

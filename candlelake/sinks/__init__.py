@@ -1,0 +1 @@
+"""Writers of Bronze, Silver, Gold and exports."""
