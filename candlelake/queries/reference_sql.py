@@ -96,7 +96,7 @@ METRICS = 'ticker, "interval", ts, open, high, low, close, volume, sma_20, rsi_1
 SILVER_COLS = 'ticker, "interval", ts, open, high, low, close, volume'
 
 
-def _slice(limit: int) -> str:
+def newest_slice_cte(limit: int) -> str:
     return f""",
 newest AS (
     SELECT {METRICS},
@@ -108,7 +108,7 @@ slice AS (SELECT {METRICS} FROM newest WHERE rank_desc <= {limit})"""
 
 FEATURES_CTE = (
     GOLD_CTE
-    + _slice(5000)
+    + newest_slice_cte(5000)
     + """,
 features AS (
     SELECT *, high - low AS volatility,
@@ -208,9 +208,9 @@ SELECT * FROM (SELECT {METRICS} FROM gold WHERE ticker = 'ZRVK' AND "interval" =
 ORDER BY ts
 """
 
-LATEST_N_BARS_ALL_SERIES_SQL = f"WITH {GOLD_CTE}{_slice(1000)} SELECT * FROM slice"
+LATEST_N_BARS_ALL_SERIES_SQL = f"WITH {GOLD_CTE}{newest_slice_cte(1000)} SELECT * FROM slice"
 
-NEWEST_5000_PER_SERIES_SQL = f"WITH {GOLD_CTE}{_slice(5000)} SELECT * FROM slice"
+NEWEST_5000_PER_SERIES_SQL = f"WITH {GOLD_CTE}{newest_slice_cte(5000)} SELECT * FROM slice"
 
 LIST_TICKERS_SQL = f"WITH {GOLD_CTE} SELECT DISTINCT ticker FROM gold ORDER BY ticker"
 
@@ -225,7 +225,7 @@ WHERE rank_asc <= 3
 """
 
 PRICE_VS_SMA_LONG_SQL = f"""
-WITH {GOLD_CTE}{_slice(5000)}
+WITH {GOLD_CTE}{newest_slice_cte(5000)}
 SELECT ticker, "interval", ts, 'close' AS variable, close AS value FROM slice
 UNION ALL
 SELECT ticker, "interval", ts, 'sma_20' AS variable, sma_20 AS value FROM slice
