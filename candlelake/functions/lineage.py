@@ -21,10 +21,11 @@ def is_json_file(path: Column) -> Column:
 
 
 def _from_path(path: Column, group: int, reference_pattern: str, folder_pattern: str) -> Column:
+    # A group of the named layout is empty exactly when that layout does not match, so ticker
+    # and interval always come from the same layout; the folder layout is tried only then.
     named = F.nullif(F.regexp_extract(path, reference_pattern, group), F.lit(""))
     folder = F.nullif(F.regexp_extract(path, folder_pattern, group), F.lit(""))
-    # Ticker and interval always come from the same match: the named layout wins when present.
-    return F.when(path.rlike(reference_pattern), named).otherwise(folder)
+    return F.coalesce(named, folder)
 
 
 def path_ticker(

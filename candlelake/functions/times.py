@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 BAR_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: ([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?$"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, BAR_TIME_PATTERN, group)
+# White space stripped from both ends of a bar start: space, tab, newline, return, form feed
+# and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def bar_time(text: Column) -> Column:
@@ -18,18 +19,12 @@ def bar_time(text: Column) -> Column:
 
     White space around the text is ignored. A bare date means midnight. Anything else, and any
     impossible date such as February 30, gives NULL rather than an error, whatever the ANSI
-    setting of the session.
+    setting of the session. The strict shape is checked first; a text of that shape is then
+    exactly what a cast to ``timestamp_ntz`` reads, which needs no time zone and stays in
+    generated code.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    matched = trimmed.rlike(BAR_TIME_PATTERN)
-
-    def num(group: int) -> Column:
-        return F.coalesce(F.nullif(_part(trimmed, group), F.lit("")), F.lit("0")).cast("int")
-
-    return F.when(
-        matched,
-        F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), num(6)),
-    )
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(trimmed.rlike(BAR_TIME_PATTERN), trimmed.try_cast("timestamp_ntz"))
 
 
 def whole_seconds(ts: Column) -> Column:

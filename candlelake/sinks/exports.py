@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlelake.operators.presets import FEATURE_SCHEMA
+from candlelake.schemas import GOLD_SCHEMA
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-SERIES_SCHEMA = StructType.fromDDL(
-    "ticker string, interval string, ts timestamp_ntz, open double, high double, low double, "
-    "close double, volume double, sma_20 double, rsi_14 double"
+SERIES_SCHEMA = StructType(
+    GOLD_SCHEMA.fields[:-1]
 )
 
 
