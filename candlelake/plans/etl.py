@@ -211,6 +211,46 @@ def _run(
     return report
 
 
+def fetch_pending(
+    plan: DataFrame, objects: DataFrame, transport, lake: Lake, run_id: str, concurrency: int = 12
+) -> DataFrame:
+    """Download every pending chunk of a plan and record its pages once, in the lake.
+
+    The pages are written before anything reads them, so decoding, counting and landing never
+    repeat a request, even when a task is retried later.
+    """
+    from candlelake.sources.exchange import fetch_paged_pages
+
+    spark = plan.sparkSession
+    pending = ingest.pending_chunks(ingest.chunk_bounds(plan), objects).select(
+        F.lit(run_id).alias("run_id"),
+        "ticker",
+        F.when(F.col("is_index"), F.lit("SNDX")).otherwise(F.lit("TQBR")).alias("board"),
+        F.when(F.col("interval") == "1m", F.lit(1)).otherwise(F.lit(24)).alias("interval_code"),
+        F.date_format("start_date", "yyyy-MM-dd").alias("from_date"),
+        F.date_format("end_date", "yyyy-MM-dd").alias("till_date"),
+    )
+    path = f"{lake.landing_root.rsplit('/', 1)[0]}/pages/run={run_id}"
+    fetch_paged_pages(pending, transport, concurrency).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_etl_live(
+    requests: DataFrame,
+    objects: DataFrame,
+    transport,
+    lake: Lake,
+    concurrency: int = 12,
+    loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
+) -> DataFrame:
+    """:func:`run_etl` against the exchange itself: pending chunks are downloaded through
+    ``transport`` (see :mod:`candlelake.sources.exchange`), recorded, then processed."""
+    spark = requests.sparkSession
+    planned = ingest.plan_chunks(requests)
+    pages = fetch_pending(planned, objects, transport, lake, uuid.uuid4().hex, concurrency)
+    return _run(spark, planned, objects, pages, lake, loaded_at)
+
+
 def run_etl(
     requests: DataFrame,
     objects: DataFrame,

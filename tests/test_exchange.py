@@ -84,3 +84,22 @@ def test_store_listing_reads_no_contents(spark):
     assert listing == {"raw/ABC/1d/2024.json": 2, "raw/ABC/README.txt": 5}
     tickers = [r.ticker for r in ingest.list_lake_tickers(list_store_objects(spark, root)).collect()]
     assert tickers == ["ABC"]
+
+
+def test_live_run_lands_and_refreshes(spark):
+    import datetime as dt
+
+    from candlelake.plans.etl import Lake, run_etl_live
+    from candlelake.sinks.gold import read_gold
+
+    requests = spark.createDataFrame(
+        [(1, 1, [" abc "], 0, dt.datetime(2024, 1, 20))],
+        "request_id long, user_id long, tickers array<string>, years_back int, requested_at timestamp_ntz",
+    )
+    objects = spark.createDataFrame([], "object_key string, size_bytes long, modified_at timestamp_ntz")
+    exchange = FakeExchange({"ABC": 3})
+    lake = Lake.fresh(spark)
+    report = {(r.interval, r.month): (r.outcome, r.rows) for r in run_etl_live(requests, objects, exchange, lake, 2).collect()}
+    assert report == {("1d", None): ("SUCCESS", 3), ("1m", 1): ("SUCCESS", 3)}
+    gold = read_gold(spark, lake.gold_root)
+    assert sorted((r.interval, r.ts.minute) for r in gold.collect()) == [("1d", 0), ("1d", 1), ("1d", 2), ("1m", 0), ("1m", 1), ("1m", 2)]
