@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.times import whole_seconds
 from candlelake.operators.quality import check_gold_keys
-from candlelake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, METRIC_COLUMNS
+from candlelake.schemas import CANDLE_KEY, GOLD_COLUMNS, GOLD_SCHEMA, METRIC_COLUMNS
 from candlelake.workspace import path_exists
 
 VERSION_LOG = "_versions"
@@ -96,6 +96,16 @@ def _commit(spark: SparkSession, root: str, entry: str) -> None:
     )
 
 
+def key_summary(rows: DataFrame) -> tuple[int, int]:
+    """Row count and number of key violations, in one aggregation job."""
+    per_key = check_gold_keys(rows.select(*CANDLE_KEY), keep_valid=True)
+    stats = per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("problem").isNotNull()).alias("violations"),
+    ).first()
+    return int(stats["rows"]), int(stats["violations"])
+
+
 def _publish(
     spark: SparkSession,
     root: str,
@@ -109,11 +119,12 @@ def _publish(
         for rows, mode in write_steps:
             _write_snapshot(rows, path, mode)
         staged = spark.read.schema(GOLD_SCHEMA).parquet(path)
-        if skip_if_empty and staged.isEmpty():
+        checked = staged if check_filter is None else staged.filter(check_filter)
+        rows, violations = key_summary(checked)
+        if skip_if_empty and rows == 0:
             _remove(spark, path)
             return None
-        checked = staged if check_filter is None else staged.filter(check_filter)
-        if not check_gold_keys(checked).isEmpty():
+        if violations:
             raise GoldKeyError("rows to publish have NULL or repeated keys; Gold left unchanged")
         _commit(spark, root, entry)
     except BaseException:
