@@ -263,3 +263,51 @@ def dataset_summary(stages: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def interval_consistency(silver: DataFrame) -> DataFrame:
+    """Compare each daily bar with the minute bars of the same ticker and day.
+
+    Daily and minute bars are downloaded separately and neither is derived from the other, so
+    they can disagree. Minute bars are first reduced to one row per (ticker, day) with a
+    partial aggregate: the open of the earliest bar, the close of the latest, the highest
+    high, the lowest low, the summed volume and the bar count. That small table is joined to
+    the daily bars on (ticker, day). One row per day holding both: the daily values, the
+    minute values and their differences (daily minus minute).
+    """
+    day = F.to_date("ts")
+    minute = (
+        silver.filter(F.col("interval") == MINUTE)
+        .groupBy("ticker", day.alias("day"))
+        .agg(
+            F.min_by("open", "ts").alias("minute_open"),
+            F.max("high").alias("minute_high"),
+            F.min("low").alias("minute_low"),
+            F.max_by("close", "ts").alias("minute_close"),
+            F.sum("volume").alias("minute_volume"),
+            F.count(F.lit(1)).alias("minute_bars"),
+        )
+    )
+    daily = silver.filter(F.col("interval") == DAILY).select(
+        "ticker", day.alias("day"), "open", "high", "low", "close", "volume"
+    )
+    joined = daily.join(minute, ["ticker", "day"])
+    return joined.select(
+        "ticker",
+        "day",
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        "minute_open",
+        "minute_high",
+        "minute_low",
+        "minute_close",
+        "minute_volume",
+        "minute_bars",
+        (F.col("close") - F.col("minute_close")).alias("close_diff"),
+        (F.col("high") - F.col("minute_high")).alias("high_diff"),
+        (F.col("low") - F.col("minute_low")).alias("low_diff"),
+        (F.col("volume") - F.col("minute_volume")).alias("volume_diff"),
+    )

@@ -210,3 +210,8 @@ def export_analysis(spark: SparkSession, folder: str, fmt: str = "json") -> Data
     result = analytics.feature_preset(gold(spark, folder))
     exports.export_analysis(result, path, fmt)
     return exports.read_analysis(spark, path, fmt).select(*FEATURE_COLUMNS)
+
+
+def interval_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars against the minute bars of the same day, with their differences."""
+    return analytics.interval_consistency(silver(spark, folder))

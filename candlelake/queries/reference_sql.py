@@ -474,7 +474,35 @@ FROM saved_analyses a JOIN owners o ON a.user_id = o.id
 ORDER BY o.username, a.created_at DESC
 """
 
+INTERVAL_CONSISTENCY_SQL = f"""
+WITH {SILVER_CTE},
+minute_ranked AS (
+    SELECT *, CAST(ts AS DATE) AS day,
+        row_number() OVER (PARTITION BY ticker, CAST(ts AS DATE) ORDER BY ts) AS first_rank,
+        row_number() OVER (PARTITION BY ticker, CAST(ts AS DATE) ORDER BY ts DESC) AS last_rank
+    FROM silver WHERE "interval" = '1m'
+),
+minute_days AS (
+    SELECT ticker, day,
+        max(CASE WHEN first_rank = 1 THEN open END) AS minute_open,
+        max(high) AS minute_high, min(low) AS minute_low,
+        max(CASE WHEN last_rank = 1 THEN close END) AS minute_close,
+        sum(volume) AS minute_volume, count(*)::BIGINT AS minute_bars
+    FROM minute_ranked GROUP BY ticker, day
+),
+daily AS (
+    SELECT ticker, CAST(ts AS DATE) AS day, open, high, low, close, volume
+    FROM silver WHERE "interval" = '1d'
+)
+SELECT d.ticker, d.day, d.open, d.high, d.low, d.close, d.volume,
+    m.minute_open, m.minute_high, m.minute_low, m.minute_close, m.minute_volume, m.minute_bars,
+    d.close - m.minute_close AS close_diff, d.high - m.minute_high AS high_diff,
+    d.low - m.minute_low AS low_diff, d.volume - m.minute_volume AS volume_diff
+FROM daily d JOIN minute_days m ON d.ticker = m.ticker AND d.day = m.day
+"""
+
 QUERIES = {
+    "interval_consistency": INTERVAL_CONSISTENCY_SQL,
     "cast_candles": CAST_CANDLES_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
     "dedup_candles": SILVER_SQL,

@@ -7,6 +7,7 @@ from conftest import duck_over
 from helpers import assert_same_rows
 
 JOBS = {
+    "interval_consistency": candles.interval_consistency,
     "cast_candles": candles.cast_candles,
     "drop_incomplete": candles.drop_incomplete,
     "dedup_candles": candles.dedup_candles,
