@@ -24,3 +24,12 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_by_owner(spark: SparkSession, folder: str) -> DataFrame:
     return records.list_by_owner(table(spark, folder, "saved_analyses"), table(spark, folder, "owners"))
+
+
+def run_saved_analysis(spark: SparkSession, folder: str, analysis_id: int | None = None) -> DataFrame:
+    """Run one saved analysis (the lowest id by default) on every series' newest 5000 bars."""
+    from candlelake.operators.saved import run_saved_analysis as run, saved_code
+    from candlelake.queries.tables import gold
+
+    chosen, code = saved_code(table(spark, folder, "saved_analyses"), analysis_id)
+    return run(gold(spark, folder), chosen, code)
