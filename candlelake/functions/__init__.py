@@ -6,7 +6,7 @@ the work stays inside whole-stage code generation and never goes through Python
 
 from candlelake.functions.lineage import (
     FOLDER_LAYOUT_PATTERN,
-    REFERENCE_LAYOUT_PATTERN,
+    NAMED_LAYOUT_PATTERN,
     is_json_file,
     path_interval,
     path_ticker,
@@ -18,7 +18,7 @@ from candlelake.functions.times import bar_time, whole_seconds
 __all__ = [
     "FOLDER_LAYOUT_PATTERN",
     "INDEX_TICKER",
-    "REFERENCE_LAYOUT_PATTERN",
+    "NAMED_LAYOUT_PATTERN",
     "bar_time",
     "is_json_file",
     "lenient_double",

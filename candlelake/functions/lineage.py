@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A ticker is 3 to 6 upper-case letters or digits; an interval is 1d or 1m.
-REFERENCE_LAYOUT_PATTERN = r"/([A-Z0-9]{3,6})/(1[dm])/"
+NAMED_LAYOUT_PATTERN = r"/([A-Z0-9]{3,6})/(1[dm])/"
 FOLDER_LAYOUT_PATTERN = r"(?:^|/)ticker=([A-Z0-9]{3,6})/interval=(1[dm])/"
 
 
@@ -20,27 +20,27 @@ def is_json_file(path: Column) -> Column:
     return path.endswith(".json")
 
 
-def _from_path(path: Column, group: int, reference_pattern: str, folder_pattern: str) -> Column:
+def _from_path(path: Column, group: int, named_pattern: str, folder_pattern: str) -> Column:
     # A group of the named layout is empty exactly when that layout does not match, so ticker
     # and interval always come from the same layout; the folder layout is tried only then.
-    named = F.nullif(F.regexp_extract(path, reference_pattern, group), F.lit(""))
+    named = F.nullif(F.regexp_extract(path, named_pattern, group), F.lit(""))
     folder = F.nullif(F.regexp_extract(path, folder_pattern, group), F.lit(""))
     return F.coalesce(named, folder)
 
 
 def path_ticker(
     path: Column,
-    reference_pattern: str = REFERENCE_LAYOUT_PATTERN,
+    named_pattern: str = NAMED_LAYOUT_PATTERN,
     folder_pattern: str = FOLDER_LAYOUT_PATTERN,
 ) -> Column:
     """Ticker of a Bronze path, NULL (never ``''``) when the path fits neither layout."""
-    return _from_path(path, 1, reference_pattern, folder_pattern)
+    return _from_path(path, 1, named_pattern, folder_pattern)
 
 
 def path_interval(
     path: Column,
-    reference_pattern: str = REFERENCE_LAYOUT_PATTERN,
+    named_pattern: str = NAMED_LAYOUT_PATTERN,
     folder_pattern: str = FOLDER_LAYOUT_PATTERN,
 ) -> Column:
     """Interval label of a Bronze path, NULL when the path fits neither layout."""
-    return _from_path(path, 2, reference_pattern, folder_pattern)
+    return _from_path(path, 2, named_pattern, folder_pattern)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.lineage import (
     FOLDER_LAYOUT_PATTERN,
-    REFERENCE_LAYOUT_PATTERN,
+    NAMED_LAYOUT_PATTERN,
     is_json_file,
     path_interval,
     path_ticker,
@@ -28,14 +28,14 @@ SURVIVOR_ORDER = ["volume", "close", "high", "low", "open"]
 def with_lineage(
     bronze: DataFrame,
     path_column: str = "file_path",
-    reference_pattern: str = REFERENCE_LAYOUT_PATTERN,
+    named_pattern: str = NAMED_LAYOUT_PATTERN,
     folder_pattern: str = FOLDER_LAYOUT_PATTERN,
 ) -> DataFrame:
     """Add ``ticker`` and ``interval`` taken from each row's file path (NULL when unparsable)."""
     path = F.col(path_column)
     return bronze.withColumn(
-        "ticker", path_ticker(path, reference_pattern, folder_pattern)
-    ).withColumn("interval", path_interval(path, reference_pattern, folder_pattern))
+        "ticker", path_ticker(path, named_pattern, folder_pattern)
+    ).withColumn("interval", path_interval(path, named_pattern, folder_pattern))
 
 
 def json_rows(bronze: DataFrame, path_column: str = "file_path") -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.lineage import REFERENCE_LAYOUT_PATTERN, is_json_file
+from candlelake.functions.lineage import NAMED_LAYOUT_PATTERN, is_json_file
 from candlelake.functions.tickers import is_index
 from candlelake.operators import ingest
 from candlelake.plans.refresh import DEFAULT_LOADED_AT, bronze_to_silver, silver_to_gold
@@ -98,7 +98,7 @@ def lineage_listing_mismatch(objects: DataFrame, bronze: DataFrame) -> DataFrame
     parsed = (
         bronze.select("file_path")
         .filter(is_json_file(path))
-        .select(F.nullif(F.regexp_extract(path, REFERENCE_LAYOUT_PATTERN, 1), F.lit("")).alias("name"))
+        .select(F.nullif(F.regexp_extract(path, NAMED_LAYOUT_PATTERN, 1), F.lit("")).alias("name"))
         .filter(F.col("name").isNotNull())
         .distinct()
         .withColumn("parsed", F.lit(True))
