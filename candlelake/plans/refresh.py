@@ -77,7 +77,7 @@ def silver_to_gold(
 
     With ``tickers=None`` Gold is replaced as a whole (an empty Silver publishes nothing).
     With a list, only those tickers' Gold rows are replaced, following the request; an empty
-    list is rejected. Keys are checked before the new snapshot becomes visible.
+    list is rejected. Keys are checked before the new version becomes visible.
     """
     if tickers is None:
         return publish_full_refresh(silver_metrics(silver, loaded_at), gold_root)

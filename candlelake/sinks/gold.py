@@ -1,20 +1,27 @@
-"""Gold storage on Parquet, published as whole snapshots that readers switch to at once.
+"""Gold storage on Parquet, published as versions that readers switch to at once.
 
-Plain Parquet has no transactions, so Gold is kept as immutable snapshot folders plus a small
-version log. A publish writes a complete new snapshot, checks its keys, and only then appends
-the snapshot's name to the log. Readers always open the newest logged snapshot, so they see
-either the old table or the new one, never a mix; a publish that fails before the log append
-leaves the old Gold in place and removes the snapshot folder it had started.
+Plain Parquet has no transactions, so Gold is kept as:
 
-Replacing some tickers copies the other tickers' rows with a map-only filter (no shuffle) and
-writes the new rows next to them, partitioned by ticker.
+- ``data/v=<n>/ticker=<T>/``: the rows a publish wrote, partitioned by ticker, never changed;
+- ``_manifests/seq=<n>/``: for version ``n``, which ``data`` folder holds each ticker (one
+  small row per ticker);
+- ``_versions/``: a log of committed version numbers.
+
+A publish writes its rows and its manifest, checks the new rows' keys, and only then appends
+its number to the log; readers open the newest logged version, so they see either the old
+table or the new one, never a mix. A publish that fails before the log append leaves the old
+Gold in place and removes the folders it had started.
+
+Replacing some tickers writes only those tickers' rows; the manifest points every other ticker
+at the folder it already lives in, so a targeted publish costs the size of its new rows, not
+the size of Gold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +32,9 @@ from candlelake.schemas import CANDLE_KEY, GOLD_COLUMNS, GOLD_SCHEMA, METRIC_COL
 from candlelake.workspace import path_exists
 
 VERSION_LOG = "_versions"
+MANIFESTS = "_manifests"
+DATA = "data"
+MANIFEST_SCHEMA = "ticker string, folder string, version long"
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
@@ -48,52 +58,59 @@ class GoldKeyError(ValueError):
     """Raised when rows about to be published break Gold's key rules."""
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest committed version, or None for an absent Gold."""
     log = f"{root}/{VERSION_LOG}"
     if not path_exists(spark, log):
         return None
-    row = spark.read.text(log).agg(F.max("value")).first()
+    row = spark.read.text(log).agg(F.max(F.col("value").cast("long"))).first()
     return row[0] if row else None
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The published Gold table; an absent Gold reads as an empty table."""
-    version = current_version(spark, root)
+def _manifest(spark: SparkSession, root: str, version: int | None) -> DataFrame:
     if version is None:
-        return spark.createDataFrame([], GOLD_SCHEMA)
-    return spark.read.schema(GOLD_SCHEMA).parquet(f"{root}/{version.split(' ')[1]}").select(*GOLD_COLUMNS)
-
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFESTS}/seq={version}")
 
-def _next_version(spark: SparkSession, root: str) -> tuple[str, str]:
-    latest = current_version(spark, root)
-    seq = int(latest.split(" ")[0]) + 1 if latest else 1
-    folder = f"snapshot-{seq:012d}-{uuid.uuid4().hex[:8]}"
-    return f"{seq:012d} {folder}", folder
 
+def read_gold(spark: SparkSession, root: str, tickers: Iterable[str] | None = None) -> DataFrame:
+    """The published Gold table; an absent Gold reads as an empty table.
 
-def _write_snapshot(rows: DataFrame, path: str, mode: str) -> None:
-    (
-        rows.select(*GOLD_COLUMNS)
-        .hint("rebalance", "ticker")
-        .sortWithinPartitions("ticker", "interval", "ts")
-        .write.mode(mode)
-        .partitionBy("ticker")
-        .parquet(path)
+    The manifest (one row per ticker) is read on the driver to list the ticker folders of the
+    current version; with ``tickers`` only those folders are read at all.
+    """
+    manifest = _manifest(spark, root, current_version(spark, root))
+    if tickers is not None:
+        manifest = manifest.filter(F.col("ticker").isin(sorted(set(tickers))))
+    paths = [f"{root}/{DATA}/v={r.version}/{r.folder}" for r in manifest.collect()]
+    if not paths:
+        return spark.createDataFrame([], GOLD_SCHEMA)
+    return (
+        spark.read.option("basePath", f"{root}/{DATA}")
+        .schema(GOLD_SCHEMA)
+        .parquet(*paths)
+        .select(*GOLD_COLUMNS)
     )
 
 
+def _written_tickers(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """Ticker folders a write created, listed from the file system (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.listStatus(folder) if fs.exists(folder) else []
+    names = [s.getPath().getName() for s in statuses if s.isDirectory()]
+    rows = [(unquote(n[len("ticker="):]), n, version) for n in names if n.startswith("ticker=")]
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a snapshot folder this publish created and did not commit."""
+    """Delete a folder this publish created and did not commit."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
-def _commit(spark: SparkSession, root: str, entry: str) -> None:
-    spark.createDataFrame([(entry,)], "value string").coalesce(1).write.mode("append").text(
-        f"{root}/{VERSION_LOG}"
-    )
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)
 
 
 def key_summary(rows: DataFrame) -> tuple[int, int]:
@@ -106,55 +123,67 @@ def key_summary(rows: DataFrame) -> tuple[int, int]:
     return int(stats["rows"]), int(stats["violations"])
 
 
-def _publish(
-    spark: SparkSession,
-    root: str,
-    write_steps: list[tuple[DataFrame, str]],
-    check_filter: Column | None,
-    skip_if_empty: bool,
-) -> str | None:
-    entry, folder = _next_version(spark, root)
-    path = f"{root}/{folder}"
+def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
+    """Write ``new_gold`` as a new version that keeps the old tickers matching ``kept``.
+
+    ``kept=None`` is a full refresh: an empty input then publishes nothing.
+    """
+    spark = new_gold.sparkSession
+    previous = current_version(spark, root)
+    version = (previous or 0) + 1
+    data = f"{root}/{DATA}/v={version}"
+    manifest_path = f"{root}/{MANIFESTS}/seq={version}"
     try:
-        for rows, mode in write_steps:
-            _write_snapshot(rows, path, mode)
-        staged = spark.read.schema(GOLD_SCHEMA).parquet(path)
-        checked = staged if check_filter is None else staged.filter(check_filter)
-        rows, violations = key_summary(checked)
-        if skip_if_empty and rows == 0:
-            _remove(spark, path)
+        (
+            new_gold.select(*GOLD_COLUMNS)
+            .hint("rebalance", "ticker")
+            .sortWithinPartitions("ticker", "interval", "ts")
+            .write.mode("errorifexists")
+            .partitionBy("ticker")
+            .parquet(data)
+        )
+        rows, violations = key_summary(spark.read.schema(GOLD_SCHEMA).parquet(data))
+        if kept is None and rows == 0:
+            _remove(spark, data)
             return None
         if violations:
             raise GoldKeyError("rows to publish have NULL or repeated keys; Gold left unchanged")
-        _commit(spark, root, entry)
+        written = _written_tickers(spark, data, version)
+        carried = spark.createDataFrame([], MANIFEST_SCHEMA)
+        if kept is not None:
+            carried = _manifest(spark, root, previous).filter(kept)
+            carried = carried.join(written.select("ticker"), "ticker", "left_anti")
+        carried.unionByName(written).coalesce(1).write.mode("errorifexists").parquet(manifest_path)
+        spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("append").text(
+            f"{root}/{VERSION_LOG}"
+        )
     except BaseException:
-        _remove(spark, path)
+        _remove(spark, manifest_path)
+        _remove(spark, data)
         raise
-    return folder
+    return version
 
 
-def publish_full_refresh(new_gold: DataFrame, root: str) -> str | None:
+def publish_full_refresh(new_gold: DataFrame, root: str) -> int | None:
     """Replace the whole Gold table with ``new_gold`` in one switch.
 
-    The rows are computed once, straight into a new snapshot; an empty result publishes
-    nothing and leaves the old Gold. Returns the snapshot name, or ``None`` when nothing was
+    The rows are computed once, straight into the new version; an empty result publishes
+    nothing and leaves the old Gold. Returns the version number, or ``None`` when nothing was
     published.
     """
-    return _publish(new_gold.sparkSession, root, [(new_gold, "errorifexists")], None, True)
+    return _publish(new_gold, root, None)
 
 
-def publish_replace_tickers(new_gold: DataFrame, root: str, tickers: Iterable[str]) -> str:
+def publish_replace_tickers(new_gold: DataFrame, root: str, tickers: Iterable[str]) -> int:
     """Delete every Gold row of the requested tickers and insert the new rows, in one switch.
 
     Deletion follows the request, not the data: a requested ticker without new rows loses its
     old rows. New rows of tickers outside the request are ignored. An empty request is
-    rejected; a full refresh is :func:`publish_full_refresh`.
+    rejected; a full refresh is :func:`publish_full_refresh`. Only the requested tickers'
+    rows are written; every other ticker keeps its existing folder.
     """
     requested = sorted({t for t in tickers if t is not None})
     if not requested:
         raise ValueError("publish_replace_tickers needs at least one ticker")
-    spark = new_gold.sparkSession
     in_request = F.col("ticker").isin(requested)
-    kept = read_gold(spark, root).filter(~in_request)
-    fresh = new_gold.filter(in_request)
-    return _publish(spark, root, [(fresh, "errorifexists"), (kept, "append")], in_request, False)
+    return _publish(new_gold.filter(in_request), root, ~in_request)
