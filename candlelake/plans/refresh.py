@@ -72,7 +72,7 @@ def silver_to_gold(
     gold_root: str,
     tickers: Iterable[str] | None = None,
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
-) -> str | None:
+) -> int | None:
     """Add indicators to Silver and publish them as Gold.
 
     With ``tickers=None`` Gold is replaced as a whole (an empty Silver publishes nothing).

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from candlelake.functions.times import whole_seconds
 from candlelake.operators.quality import check_gold_keys
 from candlelake.schemas import CANDLE_KEY, GOLD_COLUMNS, GOLD_SCHEMA, METRIC_COLUMNS
-from candlelake.workspace import path_exists
+from candlelake.workspace import path_exists, remove_own
 
 VERSION_LOG = "_versions"
 MANIFESTS = "_manifests"
@@ -104,15 +104,6 @@ def _written_tickers(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this publish created and did not commit."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, True)
-
-
 def key_summary(rows: DataFrame) -> tuple[int, int]:
     """Row count and number of key violations, in one aggregation job."""
     per_key = check_gold_keys(rows.select(*CANDLE_KEY), keep_valid=True)
@@ -133,6 +124,8 @@ def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
     version = (previous or 0) + 1
     data = f"{root}/{DATA}/v={version}"
     manifest_path = f"{root}/{MANIFESTS}/seq={version}"
+    if path_exists(spark, data) or path_exists(spark, manifest_path):
+        raise RuntimeError(f"another publish is writing Gold version {version}; retry later")
     try:
         (
             new_gold.select(*GOLD_COLUMNS)
@@ -144,7 +137,7 @@ def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
         )
         rows, violations = key_summary(spark.read.schema(GOLD_SCHEMA).parquet(data))
         if kept is None and rows == 0:
-            _remove(spark, data)
+            remove_own(spark, data)
             return None
         if violations:
             raise GoldKeyError("rows to publish have NULL or repeated keys; Gold left unchanged")
@@ -158,8 +151,8 @@ def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
             f"{root}/{VERSION_LOG}"
         )
     except BaseException:
-        _remove(spark, manifest_path)
-        _remove(spark, data)
+        remove_own(spark, manifest_path)
+        remove_own(spark, data)
         raise
     return version
 

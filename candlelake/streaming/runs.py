@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.operators.runs import STATE_COLUMNS, run_latest_state
-from candlelake.workspace import path_exists
+from candlelake.workspace import path_exists, remove_own
 
 STATE_BUCKETS = 64
 EVENT_SCHEMA = (
@@ -81,6 +81,7 @@ def fold_batch(events: DataFrame, batch_id: int, state_path: str) -> None:
         .partitionBy("bucket")
         .parquet(state_path)
     )
+    remove_own(spark, staged)
 
 
 def live_run_status(

@@ -60,3 +60,12 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._candlelake_shipped = True
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created itself earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)
