@@ -74,12 +74,7 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 
     Missing open, high, low or volume is allowed and kept.
     """
-    return typed.filter(
-        F.col("ticker").isNotNull()
-        & F.col("interval").isNotNull()
-        & F.col("ts").isNotNull()
-        & usable_close(F.col("close"))
-    )
+    return typed.filter(complete(typed))
 
 
 def dedup_candles(candles: DataFrame) -> DataFrame:
@@ -115,12 +110,30 @@ def filter_tickers(df: DataFrame, tickers: Iterable[str] | DataFrame | None = No
     return df.filter(F.col("ticker").isin(wanted))
 
 
+def complete(typed: DataFrame) -> Column:
+    """True for a bar that :func:`drop_incomplete` keeps."""
+    return (
+        F.col("ticker").isNotNull()
+        & F.col("interval").isNotNull()
+        & F.col("ts").isNotNull()
+        & usable_close(F.col("close"))
+    )
+
+
 def clean_bronze(bronze: DataFrame, tickers: Iterable[str] | None = None) -> DataFrame:
-    """Bronze rows to Silver bars: type, filter tickers, drop incomplete rows, de-duplicate."""
+    """Bronze rows to Silver bars: type, filter tickers, drop incomplete rows, de-duplicate.
+
+    Equal to ``dedup_candles(drop_incomplete(...))``, written so that each row's path and bar
+    start are parsed once. A filter on parsed columns would be pushed below the projection and
+    parse every row a second time; instead completeness leads the survivor struct, so a key's
+    survivor is its best complete bar, and keys without one are dropped after the aggregate.
+    """
+    typed = bronze.transform(cast_candles).transform(filter_tickers, tickers)
+    flagged = typed.withColumn("_complete", complete(typed))
+    best = F.max(F.struct(F.col("_complete"), *[F.col(c) for c in SURVIVOR_ORDER])).alias("best")
     return (
-        bronze.transform(cast_candles)
-        .transform(filter_tickers, tickers)
-        .transform(drop_incomplete)
-        .transform(dedup_candles)
-        .select(*SILVER_COLUMNS)
+        flagged.groupBy(*CANDLE_KEY)
+        .agg(best)
+        .filter(F.col("best._complete"))
+        .select(*CANDLE_KEY, *[F.col(f"best.{c}").alias(c) for c in SILVER_COLUMNS[3:]])
     )
