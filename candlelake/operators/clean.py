@@ -128,7 +128,11 @@ def clean_bronze(bronze: DataFrame, tickers: Iterable[str] | None = None) -> Dat
     parse every row a second time; instead completeness leads the survivor struct, so a key's
     survivor is its best complete bar, and keys without one are dropped after the aggregate.
     """
-    typed = bronze.transform(cast_candles).transform(filter_tickers, tickers)
+    return survivors(bronze.transform(cast_candles).transform(filter_tickers, tickers))
+
+
+def survivors(typed: DataFrame) -> DataFrame:
+    """Silver bars from typed rows: the best complete bar of every key (see :func:`clean_bronze`)."""
     flagged = typed.withColumn("_complete", complete(typed))
     best = F.max(F.struct(F.col("_complete"), *[F.col(c) for c in SURVIVOR_ORDER])).alias("best")
     return (

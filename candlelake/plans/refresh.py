@@ -14,12 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from candlelake.operators.clean import (
-    cast_candles,
-    dedup_candles,
-    drop_incomplete,
-    filter_tickers,
-)
+from candlelake.operators.clean import cast_candles, drop_incomplete, filter_tickers, survivors
 from candlelake.operators.indicators import add_indicators
 from candlelake.schemas import SILVER_COLUMNS
 from candlelake.sinks.gold import gold_rows, publish_full_refresh, publish_replace_tickers
@@ -47,17 +42,18 @@ def bronze_to_silver(
     is left exactly as it was. The number of rows whose path gives no ticker or interval is
     counted during the write itself, so the count costs no extra pass.
     """
+    typed = bronze.transform(cast_candles)
+    # A cheap limit-1 probe on the filtered scan, before any shuffle or destructive write. It
+    # runs on a plan without the observation, so only the write below is counted.
+    if typed.transform(filter_tickers, tickers).transform(drop_incomplete).isEmpty():
+        return SilverReport(written=False)
     observation = Observation("bronze_to_silver")
-    typed = bronze.transform(cast_candles).observe(
+    observed = typed.observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("ticker").isNull() | F.col("interval").isNull()).alias("bad_path"),
     )
-    usable = typed.transform(filter_tickers, tickers).transform(drop_incomplete)
-    # A cheap limit-1 probe on the filtered scan, before any shuffle or destructive write.
-    if usable.isEmpty():
-        return SilverReport(written=False)
-    write_silver_partitions(usable.transform(dedup_candles).select(*SILVER_COLUMNS), silver_path)
+    write_silver_partitions(survivors(observed.transform(filter_tickers, tickers)), silver_path)
     metrics = observation.get
     return SilverReport(written=True, bronze_rows=metrics["rows"], bad_path_rows=metrics["bad_path"])
 

@@ -117,3 +117,19 @@ def test_upsert_keeps_ids_and_is_idempotent(spark):
     assert got[(7, "Spread ")] == (6, "d") and got[(8, "Spread")] == (7, "e")
     twice = records.upsert_by_key(once, saves)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_silver_report_counts_every_typed_row(spark):
+    path = fresh_dir(spark, "silver-test")
+    raw = spark.createDataFrame(
+        [
+            ("raw/ABC/1d/2024.json", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 1.0, None, None),
+            ("raw/ABC/1d/2024.json", "2024-01-03", 1.0, 2.0, 1.0, 1.0, 1.0, None, None),
+            ("raw/AB/1d/2024.json", "2024-01-03", 1.0, 2.0, 1.0, 1.0, 1.0, None, None),
+            ("raw/ABC/README.txt", "2024-01-03", 1.0, 2.0, 1.0, 1.0, 1.0, None, None),
+        ],
+        RAW_DDL,
+    )
+    report = bronze_to_silver(raw, path)
+    assert (report.written, report.bronze_rows, report.bad_path_rows) == (True, 3, 1)
+    assert scan_silver(spark, path).count() == 2
