@@ -21,23 +21,24 @@ SMA_PERIOD = 20
 RSI_PERIOD = 14
 
 
-def series_window() -> WindowSpec:
-    return Window.partitionBy(*SERIES_KEY).orderBy("ts")
+def series_window(within: tuple[str, ...] = ()) -> WindowSpec:
+    """Rows of one series in time order; ``within`` splits a series into further parts."""
+    return Window.partitionBy(*SERIES_KEY, *within).orderBy("ts")
 
 
-def trailing(period: int) -> WindowSpec:
+def trailing(period: int, within: tuple[str, ...] = ()) -> WindowSpec:
     """The current row and up to ``period - 1`` rows before it in the same series."""
-    return series_window().rowsBetween(-(period - 1), Window.currentRow)
+    return series_window(within).rowsBetween(-(period - 1), Window.currentRow)
 
 
-def sma(df: DataFrame, period: int = SMA_PERIOD, name: str = "sma_20") -> DataFrame:
+def sma(df: DataFrame, period: int = SMA_PERIOD, name: str = "sma_20", within: tuple[str, ...] = ()) -> DataFrame:
     """Mean close over a trailing frame; the first rows average what exists so far."""
-    return df.withColumn(name, F.avg("close").over(trailing(period)))
+    return df.withColumn(name, F.avg("close").over(trailing(period, within)))
 
 
-def price_gain_loss(df: DataFrame) -> DataFrame:
+def price_gain_loss(df: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """``change`` from the previous close, split into ``gain`` and ``loss`` (0 on row one)."""
-    change = F.col("close") - F.lag("close").over(series_window())
+    change = F.col("close") - F.lag("close").over(series_window(within))
     return (
         df.withColumn("change", change)
         .withColumn("gain", F.when(F.col("change") > 0, F.col("change")).otherwise(F.lit(0.0)))
@@ -45,20 +46,20 @@ def price_gain_loss(df: DataFrame) -> DataFrame:
     )
 
 
-def avg_gain_loss(df: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
+def avg_gain_loss(df: DataFrame, period: int = RSI_PERIOD, within: tuple[str, ...] = ()) -> DataFrame:
     """Plain (not exponentially smoothed) means of gain and loss over a trailing frame."""
     if "gain" not in df.columns:
-        df = price_gain_loss(df)
-    frame = trailing(period)
+        df = price_gain_loss(df, within)
+    frame = trailing(period, within)
     return df.withColumn("avg_gain", F.avg("gain").over(frame)).withColumn(
         "avg_loss", F.avg("loss").over(frame)
     )
 
 
-def rsi(df: DataFrame, period: int = RSI_PERIOD, name: str = "rsi_14") -> DataFrame:
+def rsi(df: DataFrame, period: int = RSI_PERIOD, name: str = "rsi_14", within: tuple[str, ...] = ()) -> DataFrame:
     """RSI from the plain means: 100 when there is no loss, else ``100 - 100 / (1 + RS)``."""
     if "avg_gain" not in df.columns:
-        df = avg_gain_loss(df, period)
+        df = avg_gain_loss(df, period, within)
     ratio = F.try_divide(F.col("avg_gain"), F.col("avg_loss"))
     value = F.when(F.col("avg_loss") == 0, F.lit(100.0)).otherwise(
         F.lit(100.0) - F.try_divide(F.lit(100.0), F.lit(1.0) + ratio)
@@ -67,17 +68,66 @@ def rsi(df: DataFrame, period: int = RSI_PERIOD, name: str = "rsi_14") -> DataFr
 
 
 def add_indicators(
-    silver: DataFrame, sma_period: int = SMA_PERIOD, rsi_period: int = RSI_PERIOD
+    silver: DataFrame,
+    sma_period: int = SMA_PERIOD,
+    rsi_period: int = RSI_PERIOD,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Silver bars plus ``sma_20`` and ``rsi_14``, without the intermediate columns."""
     columns = silver.columns
     return (
-        silver.transform(sma, sma_period)
-        .transform(rsi, rsi_period)
+        silver.transform(sma, sma_period, "sma_20", within)
+        .transform(rsi, rsi_period, "rsi_14", within)
         .select(*columns, "sma_20", "rsi_14")
     )
 
 
+def add_indicators_by_month(
+    silver: DataFrame, sma_period: int = SMA_PERIOD, rsi_period: int = RSI_PERIOD
+) -> DataFrame:
+    """:func:`add_indicators` with every series split into calendar months.
+
+    Each month is computed in its own window partition, after the rows it needs from before
+    it (the last ``max(sma_period - 1, rsi_period)`` rows of the series before the month,
+    which may span several short months) are copied in and later dropped. No partition then
+    holds more than a month of bars plus that overlap, however long a series is. The result
+    equals :func:`add_indicators`. It costs three shuffles instead of one, so it is meant for
+    series too long for one task.
+    """
+    lookback = max(sma_period - 1, rsi_period)
+    columns = silver.columns
+    series = list(SERIES_KEY)
+    bars = silver.withColumn("_month", F.year("ts") * 12 + F.month("ts") - 1)
+    # One row per (series, month): its position among the series' months and its first row.
+    months = bars.groupBy(*series, "_month").agg(F.count(F.lit(1)).alias("_rows"))
+    in_order = Window.partitionBy(*series).orderBy("_month")
+    months = months.withColumn("_idx", F.row_number().over(in_order)).withColumn(
+        "_start",
+        F.coalesce(F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    # The last rows of each month are the only ones a later month can need.
+    newest = Window.partitionBy(*series, "_month").orderBy(F.col("ts").desc())
+    tails = (
+        bars.withColumn("_from_end", F.row_number().over(newest))
+        .filter(F.col("_from_end") <= lookback)
+        .join(months, [*series, "_month"])
+        .withColumn("_pos", F.col("_start") + F.col("_rows") - F.col("_from_end"))
+        .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(lookback))))
+        .withColumn("_target", F.col("_idx") + F.col("_ahead"))
+    )
+    targets = months.select(
+        *series, F.col("_idx").alias("_target"), F.col("_month").alias("_into"), F.col("_start").alias("_into_start")
+    )
+    carried = (
+        tails.join(targets, [*series, "_target"])
+        .filter(F.col("_pos") >= F.col("_into_start") - lookback)
+        .select(*columns, F.col("_into").alias("_month"), F.lit(True).alias("_carried"))
+    )
+    augmented = bars.withColumn("_carried", F.lit(False)).unionByName(carried)
+    computed = add_indicators(augmented, sma_period, rsi_period, within=("_month",))
+    return computed.filter(~F.col("_carried")).select(*columns, "sma_20", "rsi_14")
+
+
 def pct_change(df: DataFrame, name: str = "price_change") -> DataFrame:
     """Percent change of close from the previous bar of the series; NULL on the first bar."""
     previous = F.lag("close").over(series_window())

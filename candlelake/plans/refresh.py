@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlelake.operators.clean import cast_candles, drop_incomplete, filter_tickers, survivors
-from candlelake.operators.indicators import add_indicators
+from candlelake.operators.indicators import add_indicators, add_indicators_by_month
 from candlelake.schemas import SILVER_COLUMNS
 from candlelake.sinks.gold import gold_rows, publish_full_refresh, publish_replace_tickers
 from candlelake.sinks.silver import write_silver_partitions
@@ -58,9 +58,17 @@ def bronze_to_silver(
     return SilverReport(written=True, bronze_rows=metrics["rows"], bad_path_rows=metrics["bad_path"])
 
 
-def silver_metrics(silver: DataFrame, loaded_at: dt.datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
-    """Silver bars with SMA-20 and RSI-14, in the Gold row shape."""
-    return gold_rows(add_indicators(silver.select(*SILVER_COLUMNS)), loaded_at)
+def silver_metrics(
+    silver: DataFrame, loaded_at: dt.datetime | str = DEFAULT_LOADED_AT, split_by_month: bool = False
+) -> DataFrame:
+    """Silver bars with SMA-20 and RSI-14, in the Gold row shape.
+
+    ``split_by_month`` computes each series month by month (see
+    :func:`candlelake.operators.indicators.add_indicators_by_month`) for series too long for
+    one task; the result is the same.
+    """
+    compute = add_indicators_by_month if split_by_month else add_indicators
+    return gold_rows(compute(silver.select(*SILVER_COLUMNS)), loaded_at)
 
 
 def silver_to_gold(
@@ -68,15 +76,17 @@ def silver_to_gold(
     gold_root: str,
     tickers: Iterable[str] | None = None,
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
+    split_by_month: bool = False,
 ) -> int | None:
     """Add indicators to Silver and publish them as Gold.
 
     With ``tickers=None`` Gold is replaced as a whole (an empty Silver publishes nothing).
     With a list, only those tickers' Gold rows are replaced, following the request; an empty
     list is rejected. Keys are checked before the new version becomes visible.
+    ``split_by_month`` bounds every window partition to a month of bars (same result).
     """
     if tickers is None:
-        return publish_full_refresh(silver_metrics(silver, loaded_at), gold_root)
+        return publish_full_refresh(silver_metrics(silver, loaded_at, split_by_month), gold_root)
     requested = list(tickers)
-    new_rows = silver_metrics(filter_tickers(silver, requested), loaded_at)
+    new_rows = silver_metrics(filter_tickers(silver, requested), loaded_at, split_by_month)
     return publish_replace_tickers(new_rows, gold_root, requested)
