@@ -501,7 +501,115 @@ SELECT d.ticker, d.day, d.open, d.high, d.low, d.close, d.volume,
 FROM daily d JOIN minute_days m ON d.ticker = m.ticker AND d.day = m.day
 """
 
+# Recorded exchange pages: body facts, the consumed chain per chunk, decoded records.
+PAGES_CTE = """
+facts AS (
+    SELECT *,
+        json_valid(body) AS valid_json,
+        json_valid(body) AND json_type(body, '$.candles') = 'OBJECT' AS has_candles,
+        CASE WHEN json_valid(body) AND json_type(body, '$.candles') = 'OBJECT'
+                  AND json_type(body, '$.candles.data') = 'ARRAY'
+             THEN CAST(json_array_length(body, '$.candles.data') AS INTEGER) END AS data_rows
+    FROM candle_pages
+),
+steps AS (
+    SELECT *, coalesce(http_status = 200 AND has_candles AND data_rows >= 500, false) AS continues
+    FROM facts
+),
+chain AS (
+    SELECT * FROM steps WHERE start_row = 0
+    UNION ALL
+    SELECT s.* FROM chain c JOIN steps s
+      ON s.run_id = c.run_id AND s.ticker = c.ticker AND s.interval_code = c.interval_code
+     AND s.from_date = c.from_date AND s.till_date = c.till_date
+     AND s.start_row = c.start_row + c.data_rows
+    WHERE c.continues
+),
+decoded_pages AS (
+    SELECT page_id, json_extract_string(body, '$.candles.columns[*]') AS cols,
+        json_extract(body, '$.candles.data') AS data
+    FROM candle_pages
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.candles') = 'OBJECT'
+      AND json_type(body, '$.candles.data') = 'ARRAY'
+),
+page_rows AS (
+    SELECT page_id, cols, data, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS row_no
+    FROM decoded_pages
+),
+records AS (
+    SELECT page_id, CAST(row_no AS INTEGER) AS row_no,
+        json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'begin') - 1) || ']') AS begin,
+        TRY_CAST(json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'open') - 1) || ']') AS DOUBLE) AS open,
+        TRY_CAST(json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'close') - 1) || ']') AS DOUBLE) AS close,
+        TRY_CAST(json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'high') - 1) || ']') AS DOUBLE) AS high,
+        TRY_CAST(json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'low') - 1) || ']') AS DOUBLE) AS low,
+        TRY_CAST(json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'volume') - 1) || ']') AS DOUBLE) AS volume,
+        TRY_CAST(json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'value') - 1) || ']') AS DOUBLE) AS value,
+        json_extract_string(data, '$[' || row_no || '][' || (list_position(cols, 'end') - 1) || ']') AS "end"
+    FROM page_rows
+),
+chunk_results AS (
+    SELECT run_id, ticker, interval_code, from_date, till_date,
+        bool_or(NOT continues AND (http_status <> 200 OR NOT valid_json)) AS failed,
+        (SELECT count(*) FROM records r WHERE r.page_id IN (SELECT page_id FROM chain c2
+            WHERE c2.run_id = c.run_id AND c2.ticker = c.ticker AND c2.interval_code = c.interval_code
+              AND c2.from_date = c.from_date AND c2.till_date = c.till_date)) AS records
+    FROM chain c
+    GROUP BY run_id, ticker, interval_code, from_date, till_date
+),
+chunks AS (
+    SELECT DISTINCT k.run_id, k.ticker, k.interval_code, k.from_date, k.till_date,
+        CASE WHEN coalesce(r.failed, false) THEN 'FAILED'
+             WHEN coalesce(r.records, 0) > 0 THEN 'SUCCESS' ELSE 'EMPTY' END AS outcome,
+        CASE WHEN NOT coalesce(r.failed, false) THEN coalesce(r.records, 0) ELSE 0 END AS records
+    FROM candle_pages k LEFT JOIN chunk_results r
+      ON k.run_id = r.run_id AND k.ticker = r.ticker AND k.interval_code = r.interval_code
+     AND k.from_date = r.from_date AND k.till_date = r.till_date
+),
+landed AS (
+    SELECT c.ticker, CASE WHEN c.interval_code = 1 THEN '1m' ELSE '1d' END AS "interval",
+        CAST(year(CAST(c.from_date AS DATE)) AS INTEGER) AS year,
+        CASE WHEN c.interval_code = 1 THEN CAST(month(CAST(c.from_date AS DATE)) AS INTEGER) END AS month,
+        r.begin, r.open, r.close, r.high, r.low, r.volume, r.value, r."end"
+    FROM chain c
+    JOIN chunks k ON c.run_id = k.run_id AND c.ticker = k.ticker AND c.interval_code = k.interval_code
+     AND c.from_date = k.from_date AND c.till_date = k.till_date AND k.outcome = 'SUCCESS'
+    JOIN records r ON r.page_id = c.page_id
+)"""
+
+FETCH_PAGED_CANDLES_SQL = f"""
+WITH RECURSIVE {PAGES_CTE}
+SELECT page_id, run_id, ticker, interval_code, start_row, http_status, data_rows, NOT continues AS last
+FROM chain
+"""
+
+DECODE_CANDLE_PAGES_SQL = f"WITH RECURSIVE {PAGES_CTE} SELECT * FROM records"
+
+INGEST_OUTCOMES_SQL = f"""
+WITH RECURSIVE {PAGES_CTE}
+SELECT run_id, count(*)::BIGINT AS chunks,
+    count(*) FILTER (WHERE outcome = 'SUCCESS')::BIGINT AS succeeded,
+    count(*) FILTER (WHERE outcome = 'EMPTY')::BIGINT AS empty,
+    count(*) FILTER (WHERE outcome = 'FAILED')::BIGINT AS failed,
+    sum(CASE WHEN outcome = 'SUCCESS' THEN records ELSE 0 END)::BIGINT AS rows_saved
+FROM chunks GROUP BY run_id
+"""
+
+LAND_FETCHED_PAGES_SQL = f"WITH RECURSIVE {PAGES_CTE} SELECT * FROM landed"
+
+WRITE_BRONZE_JSON_SQL = f"""
+WITH RECURSIVE {PAGES_CTE}
+SELECT ticker, "interval", year, coalesce(month, 0) AS month,
+    begin, open, close, high, low, volume, value, "end"
+FROM landed
+"""
+
 QUERIES = {
+    "fetch_paged_candles": FETCH_PAGED_CANDLES_SQL,
+    "decode_candle_pages": DECODE_CANDLE_PAGES_SQL,
+    "ingest_outcomes": INGEST_OUTCOMES_SQL,
+    "land_fetched_pages": LAND_FETCHED_PAGES_SQL,
+    "write_bronze_json": WRITE_BRONZE_JSON_SQL,
     "interval_consistency": INTERVAL_CONSISTENCY_SQL,
     "cast_candles": CAST_CANDLES_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
