@@ -566,7 +566,7 @@ chunks AS (
       ON k.run_id = r.run_id AND k.ticker = r.ticker AND k.interval_code = r.interval_code
      AND k.from_date = r.from_date AND k.till_date = r.till_date
 ),
-landed AS (
+landed_records AS (
     SELECT c.ticker, CASE WHEN c.interval_code = 1 THEN '1m' ELSE '1d' END AS "interval",
         CAST(year(CAST(c.from_date AS DATE)) AS INTEGER) AS year,
         CASE WHEN c.interval_code = 1 THEN CAST(month(CAST(c.from_date AS DATE)) AS INTEGER) END AS month,
@@ -595,16 +595,62 @@ SELECT run_id, count(*)::BIGINT AS chunks,
 FROM chunks GROUP BY run_id
 """
 
-LAND_FETCHED_PAGES_SQL = f"WITH RECURSIVE {PAGES_CTE} SELECT * FROM landed"
+LAND_FETCHED_PAGES_SQL = f"WITH RECURSIVE {PAGES_CTE} SELECT * FROM landed_records"
 
 WRITE_BRONZE_JSON_SQL = f"""
 WITH RECURSIVE {PAGES_CTE}
 SELECT ticker, "interval", year, coalesce(month, 0) AS month,
     begin, open, close, high, low, volume, value, "end"
-FROM landed
+FROM landed_records
+"""
+
+def _download_report(plan_cte: str) -> str:
+    """Outcome of every planned chunk: SKIP when landed, else the replay of its chosen run."""
+    return f"""
+WITH RECURSIVE {plan_cte}, {PAGES_CTE},
+runs AS (
+    SELECT ticker, interval_code, from_date, till_date, run_id,
+        max(CASE WHEN start_row = 0 THEN fetched_at END) AS first_fetched,
+        max(CASE WHEN start_row = 0 THEN page_id END) AS first_page
+    FROM candle_pages GROUP BY ticker, interval_code, from_date, till_date, run_id
+),
+ranked_runs AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, interval_code, from_date, till_date
+        ORDER BY first_fetched DESC NULLS LAST, first_page DESC NULLS LAST, run_id DESC) AS rn
+    FROM runs
+),
+chosen AS (
+    SELECT k.* FROM chunks k JOIN ranked_runs r
+      ON k.run_id = r.run_id AND k.ticker = r.ticker AND k.interval_code = r.interval_code
+     AND k.from_date = r.from_date AND k.till_date = r.till_date AND r.rn = 1
+)
+SELECT b.ticker, b."interval", b.year, b.month, b.start_date, b.end_date, b.path,
+    CASE WHEN p.path IS NULL THEN 'SKIP' ELSE coalesce(c.outcome, 'EMPTY') END AS outcome,
+    CAST(CASE WHEN p.path IS NOT NULL AND c.outcome = 'SUCCESS' THEN c.records ELSE 0 END AS BIGINT) AS "rows"
+FROM bounds b
+LEFT JOIN pending p ON p.path = b.path
+LEFT JOIN chosen c ON c.ticker = b.ticker
+    AND c.interval_code = CASE WHEN b."interval" = '1m' THEN 1 ELSE 24 END
+    AND c.from_date = strftime(b.start_date, '%Y-%m-%d') AND c.till_date = strftime(b.end_date, '%Y-%m-%d')
 """
 
+
+RUN_ETL_SQL = _download_report(PLAN_CTE)
+
+# The resync plans every listed store name, three years back from 2025-01-06.
+RESYNC_LAKE_SQL = _download_report(
+    LAKE_NAMES_CTE
+    + ","
+    + PLAN_CTE[PLAN_CTE.index("years AS (") :].replace(
+        "FROM requested\n),\ndaily",
+        "FROM (SELECT 0 AS request_id, ticker, ticker = 'IXCMP' AS is_index, 3 AS years_back,\n"
+        "            TIMESTAMP '2025-01-06 00:00:00' AS requested_at FROM listed) requested\n),\ndaily",
+    )
+)
+
 QUERIES = {
+    "run_etl": RUN_ETL_SQL,
+    "resync_lake": RESYNC_LAKE_SQL,
     "fetch_paged_candles": FETCH_PAGED_CANDLES_SQL,
     "decode_candle_pages": DECODE_CANDLE_PAGES_SQL,
     "ingest_outcomes": INGEST_OUTCOMES_SQL,
