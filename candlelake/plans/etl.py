@@ -202,11 +202,15 @@ def _run(
     tickers = sorted(r[0] for r in plan.select("ticker").distinct().collect())
     log_run_event(spark, lake, run_id, "add", ",".join(tickers), 0, "Queued", "PENDING")
     log_run_event(spark, lake, run_id, "update", progress=10, status="Downloading", state="RUNNING")
-    report, pages_used = chunk_report(plan, objects, pages)
-    write_bronze_json(ingest.land_fetched_pages(pages_used), lake.landing_root)
-    log_run_event(spark, lake, run_id, "update", progress=75, status="Spark processing")
-    if tickers:
-        _refresh(spark, lake, tickers, loaded_at)
+    try:
+        report, pages_used = chunk_report(plan, objects, pages)
+        write_bronze_json(ingest.land_fetched_pages(pages_used), lake.landing_root)
+        log_run_event(spark, lake, run_id, "update", progress=75, status="Spark processing")
+        if tickers:
+            _refresh(spark, lake, tickers, loaded_at)
+    except Exception as failure:
+        log_run_event(spark, lake, run_id, "update", status=f"Failed: {type(failure).__name__}", state="FAILURE")
+        raise
     log_run_event(spark, lake, run_id, "update", progress=100, status="Done", state="SUCCESS")
     return report
 

@@ -103,3 +103,37 @@ def test_live_run_lands_and_refreshes(spark):
     assert report == {("1d", None): ("SUCCESS", 3), ("1m", 1): ("SUCCESS", 3)}
     gold = read_gold(spark, lake.gold_root)
     assert sorted((r.interval, r.ts.minute) for r in gold.collect()) == [("1d", 0), ("1d", 1), ("1d", 2), ("1m", 0), ("1m", 1), ("1m", 2)]
+
+
+
+def test_failed_chunks_and_failed_runs_are_logged(spark):
+    import datetime as dt
+
+    import pytest
+
+    from candlelake.operators.runs import run_latest_state
+    from candlelake.plans.etl import Lake, run_etl_live
+
+    requests = spark.createDataFrame(
+        [(1, 1, ["ABC"], 0, dt.datetime(2024, 1, 20))],
+        "request_id long, user_id long, tickers array<string>, years_back int, requested_at timestamp_ntz",
+    )
+    objects = spark.createDataFrame([], "object_key string, size_bytes long, modified_at timestamp_ntz")
+
+    def broken_exchange(params):
+        raise RuntimeError("made-up outage for the test")
+
+    lake = Lake.fresh(spark)
+    report = run_etl_live(requests, objects, broken_exchange, lake, 2).collect()
+    assert {r.outcome for r in report} == {"FAILED"}
+    assert [(s.state, s.progress) for s in run_latest_state(spark.read.parquet(lake.run_log)).collect()] == [("SUCCESS", 100)]
+
+    blocked = Lake.fresh(spark)
+    local = blocked.silver_path.removeprefix("file:")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with open(local, "w") as handle:
+        handle.write("a file where Silver should go")
+    with pytest.raises(Exception):
+        run_etl_live(requests, objects, FakeExchange({"ABC": 3}), blocked, 2)
+    states = run_latest_state(spark.read.parquet(blocked.run_log)).collect()
+    assert [s.state for s in states] == ["FAILURE"]
