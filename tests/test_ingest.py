@@ -122,3 +122,22 @@ def test_landed_chunks_are_skipped(spark):
     bounds = ingest.chunk_bounds(ingest.plan_chunks(requests))
     pending = {(r.interval, r.month) for r in ingest.pending_chunks(bounds, objects).collect()}
     assert pending == {("1m", 1)}
+
+
+def test_ticker_normalisation_unicode(spark):
+    # Made-up typed input: a no-break space, an ideographic space, a tab and a Cyrillic "А".
+    typed = [" sber　", "\tSBER", "АBC", "abc", "  ", None, "ixcmp"]
+    requests = spark.createDataFrame(
+        [(1, 1, typed, None, dt.datetime(2024, 5, 1))],
+        "request_id long, user_id long, tickers array<string>, years_back int, requested_at timestamp_ntz",
+    )
+    got = {(r.ticker, r.is_index, r.board) for r in ingest.normalize_tickers(requests).collect()}
+    assert got == {("SBER", False, "TQBR"), ("АBC", False, "TQBR"), ("ABC", False, "TQBR"), ("IXCMP", True, "SNDX")}
+
+
+def test_store_listing_rule(spark):
+    keys = ["raw/ABCDEFGH/1d/2024.json", "raw/0007/1d/2022.json", "raw/ticker=ABC/interval=1d/year=2024/month=0/p.json",
+            "raw/AB/", "raw/fyyb/1d/2024.json", "raw/Mixed/x.json", "raw/ZRVK/", "raw/_SUCCESS", "raw/A_B-C/x.json"]
+    objects = spark.createDataFrame([(k, 0, dt.datetime(2024, 1, 1)) for k in keys],
+                                    "object_key string, size_bytes long, modified_at timestamp_ntz")
+    assert [r.ticker for r in ingest.list_lake_tickers(objects).collect()] == ["ABCDEFGH", "A_B-C", "ZRVK", "_SUCCESS"]
