@@ -22,6 +22,9 @@ from candlelake.sinks.silver import write_silver_partitions
 
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 10)
 
+# Series longer than this are computed month by month, so no window partition outgrows a task.
+MAX_SERIES_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -71,20 +74,31 @@ def silver_metrics(
     return gold_rows(compute(silver.select(*SILVER_COLUMNS)), loaded_at)
 
 
+def longest_series(silver: DataFrame) -> int:
+    """Bars in the longest series: a count per series with map-side combining, then a max."""
+    counts = silver.groupBy("ticker", "interval").agg(F.count(F.lit(1)).alias("bars"))
+    row = counts.agg(F.max("bars")).first()
+    return int(row[0] or 0)
+
+
 def silver_to_gold(
     silver: DataFrame,
     gold_root: str,
     tickers: Iterable[str] | None = None,
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
-    split_by_month: bool = False,
+    split_by_month: bool | None = None,
 ) -> int | None:
     """Add indicators to Silver and publish them as Gold.
 
     With ``tickers=None`` Gold is replaced as a whole (an empty Silver publishes nothing).
     With a list, only those tickers' Gold rows are replaced, following the request; an empty
     list is rejected. Keys are checked before the new version becomes visible.
-    ``split_by_month`` bounds every window partition to a month of bars (same result).
+    ``split_by_month`` bounds every window partition to a month of bars (same result); by
+    default it is chosen from the longest series (see :func:`longest_series`).
     """
+    if split_by_month is None:
+        scope = silver if tickers is None else filter_tickers(silver, list(tickers))
+        split_by_month = longest_series(scope) > MAX_SERIES_ROWS
     if tickers is None:
         return publish_full_refresh(silver_metrics(silver, loaded_at, split_by_month), gold_root)
     requested = list(tickers)
