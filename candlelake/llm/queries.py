@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import encoding, mixing, quality, secrets, sketches
+from candlelake.llm import archives, encoding, extract, mixing, quality, secrets, sketches
 from candlelake.queries.tables import table
+from candlelake.workspace import fresh_dir
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +53,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every text and of an edited copy, with how alike they and neighbours are."""
     return sketches.compare_edits(table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to compressed web archives, and the records read back."""
+    target = fresh_dir(spark, "archives")
+    records = archives.read_archives(archives.write_archives(table(spark, folder, "pages"), target), target)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract.extract_main_text(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
