@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import archives, encoding, extract, mixing, quality, secrets, sketches
+from candlelake.llm import archives, encoding, extract, mixing, neardup, quality, secrets, sketches
 from candlelake.queries.tables import table
 from candlelake.workspace import fresh_dir
 
@@ -66,3 +66,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = extract.extract_main_text(table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and whether it is the one to keep."""
+    return neardup.near_duplicates(table(spark, folder, "documents"))
