@@ -59,17 +59,20 @@ def mix_sources(
     seed: int = 17,
     quality: Column | None = None,
 ) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target and the words `taken`.
+    """One row per document: doc_id, source, size, source_size, target, the words `taken`, `copies`
+    (how often it is taken) and `text_hash`.
 
     The words taken from a source differ from its target by at most half of one document.
     Documents without words take nothing. NULL is a source of its own. Rows that repeat are
     separate documents, chosen one by one. The same input and seed give the same mix, in whatever
     order rows arrive. An empty table gives an empty result.
     """
-    sized = documents.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"))
+    sized = documents.select(
+        "doc_id", "source", "text", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size")
+    )
     weight = quality_weight(F.col("text"), F.col("size")) if quality is None else quality
-    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    keyed = sized.select("doc_id", "source", "size", (-F.log(unit) / F.greatest(weight, F.lit(1e-6))).alias("key"))
+    unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    keyed = sized.select("doc_id", "source", "text_hash", "size", (-F.log(unit) / F.greatest(weight, F.lit(1e-6))).alias("key"))
     keyed = stored(keyed.withColumn("range", F.floor(F.log("key") * RANGES_PER_E)), "mix-keys")
 
     totals = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -92,6 +95,21 @@ def mix_sources(
     )
     reached = F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     extra = (reached + F.col("size") / 2 <= F.col("rest")).cast("long")
-    return joined.select(
-        "doc_id", "source", "size", "source_size", "target", ((F.col("epochs") + extra) * F.col("size")).alias("taken")
+    copies = F.when(F.col("size") > 0, F.col("epochs") + extra).otherwise(0)
+    return joined.withColumn("copies", copies).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "text_hash"
     )
+
+
+def repeat_to_targets(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
+    """The mix itself: every document as many times as it is taken, all columns unchanged.
+
+    Documents without words are left out. Rows equal in doc_id and text come as often as all of
+    them are taken together.
+    """
+    mixed = mix_sources(documents, weights, max_epochs).groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"))
+    m = mixed.where("copies > 0").select(F.col("doc_id").alias("m_id"), F.col("text_hash").alias("m_hash"), F.col("copies").alias("m_copies"))
+    d = documents.withColumn("m_own", F.xxhash64("text")).dropDuplicates(["doc_id", "m_own"])
+    chosen = d.join(m, d["doc_id"].eqNullSafe(m["m_id"]) & (F.col("m_own") == F.col("m_hash")))
+    repeated = chosen.withColumn("m_turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("m_copies"))))
+    return repeated.select(documents.columns)

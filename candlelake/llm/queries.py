@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import archives, encoding, extract, mixing, neardup, quality, secrets, sketches
+from candlelake.llm import archives, encoding, extract, language, mixing, neardup, passages, quality, secrets, sketches
 from candlelake.queries.tables import table
 from candlelake.workspace import fresh_dir
 
@@ -71,3 +71,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     return neardup.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of the others."""
+    parsed = passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return parsed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "spans")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with letter statistics fitted on the documents' labels."""
+    return language.identify_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
