@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.llm.stored import stored
 from candlelake.llm.words import let, shingle_hashes, word_array
 
 KEPT_ONE_IN = 8
@@ -73,8 +74,10 @@ def with_next(documents: DataFrame) -> DataFrame:
 
     Ids are cut into blocks of at most 1024, each read in order by one window. The first row of a
     block is also placed at the end of the block before it, that of the lowest block at the end of
-    the last, so that the last row of every block has its successor too. Rows without an id come
-    last; rows that share an id follow each other by text.
+    the last, so that the last row of every block has its successor too. The list of first rows is
+    written out first: its size is then known when the join is planned, and while it is small the
+    texts are not shuffled for it. Rows without an id come last; rows that share an id follow each
+    other by text.
     """
     order = F.coalesce(F.col("doc_id"), F.lit(HIGHEST))
     placed = documents.withColumn("order", order).withColumn("block", F.shiftright(order, BLOCK.bit_length() - 1))
@@ -84,7 +87,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     blocks = blocks.agg(F.min("order").alias("order"))
     row, everything = Window.orderBy("block"), Window.partitionBy()
     before = F.coalesce(F.lag("block").over(row), F.max("block").over(everything))
-    firsts = blocks.select("order", before.alias("also_in"))
+    firsts = stored(blocks.select("order", before.alias("also_in")), "block-firsts")
     spread = placed.join(firsts, "order", "left").withColumn(
         "at", F.explode(F.when(F.col("also_in").isNull(), F.array(F.struct("block", F.lit(False).alias("guest"))))
                         .otherwise(F.array(F.struct("block", F.lit(False).alias("guest")),
