@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A decimal number as written; casts alone would also take type suffixes (12d) and hexadecimal.
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+
+
 def lenient_double(value: Column) -> Column:
     """Cast text or numbers to double; text that is not a number gives NULL, never an error."""
-    return value.try_cast("double")
+    return F.when(value.cast("string").rlike(NUMBER), value.try_cast("double"))
 
 
 def safe_pct_change(current: Column, previous: Column) -> Column:

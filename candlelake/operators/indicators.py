@@ -82,52 +82,6 @@ def add_indicators(
     )
 
 
-def add_indicators_by_month(
-    silver: DataFrame, sma_period: int = SMA_PERIOD, rsi_period: int = RSI_PERIOD
-) -> DataFrame:
-    """:func:`add_indicators` with every series split into calendar months.
-
-    Each month is computed in its own window partition, after the rows it needs from before
-    it (the last ``max(sma_period - 1, rsi_period)`` rows of the series before the month,
-    which may span several short months) are copied in and later dropped. No partition then
-    holds more than a month of bars plus that overlap, however long a series is. The result
-    equals :func:`add_indicators`. It costs three shuffles instead of one, so it is meant for
-    series too long for one task.
-    """
-    lookback = max(sma_period - 1, rsi_period)
-    columns = silver.columns
-    series = list(SERIES_KEY)
-    bars = silver.withColumn("_month", F.year("ts") * 12 + F.month("ts") - 1)
-    # One row per (series, month): its position among the series' months and its first row.
-    months = bars.groupBy(*series, "_month").agg(F.count(F.lit(1)).alias("_rows"))
-    in_order = Window.partitionBy(*series).orderBy("_month")
-    months = months.withColumn("_idx", F.row_number().over(in_order)).withColumn(
-        "_start",
-        F.coalesce(F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    # The last rows of each month are the only ones a later month can need.
-    newest = Window.partitionBy(*series, "_month").orderBy(F.col("ts").desc())
-    tails = (
-        bars.withColumn("_from_end", F.row_number().over(newest))
-        .filter(F.col("_from_end") <= lookback)
-        .join(months, [*series, "_month"])
-        .withColumn("_pos", F.col("_start") + F.col("_rows") - F.col("_from_end"))
-        .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(lookback))))
-        .withColumn("_target", F.col("_idx") + F.col("_ahead"))
-    )
-    targets = months.select(
-        *series, F.col("_idx").alias("_target"), F.col("_month").alias("_into"), F.col("_start").alias("_into_start")
-    )
-    carried = (
-        tails.join(targets, [*series, "_target"])
-        .filter(F.col("_pos") >= F.col("_into_start") - lookback)
-        .select(*columns, F.col("_into").alias("_month"), F.lit(True).alias("_carried"))
-    )
-    augmented = bars.withColumn("_carried", F.lit(False)).unionByName(carried)
-    computed = add_indicators(augmented, sma_period, rsi_period, within=("_month",))
-    return computed.filter(~F.col("_carried")).select(*columns, "sma_20", "rsi_14")
-
-
 def pct_change(df: DataFrame, name: str = "price_change") -> DataFrame:
     """Percent change of close from the previous bar of the series; NULL on the first bar."""
     previous = F.lag("close").over(series_window())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.numbers import lenient_double
 from candlelake.functions.tickers import board, is_index, market, normalize_ticker
 from candlelake.schemas import (
     BRONZE_FIELDS,
@@ -239,17 +240,30 @@ def list_lake_tickers(objects: DataFrame) -> DataFrame:
 # Fetched pages
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def page_json(body: Column) -> Column:
+    """The one JSON value a body holds, as text; NULL when the body is not valid JSON.
+
+    Read as the only element of an array, so that text after the value is an error too.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """Per fetched page: whether its body is JSON, whether it holds candles, and its rows.
 
     ``continues`` is true for a page after which the download asks for the next page: an OK
     status, a ``candles`` object and a full page of rows.
     """
-    parsed = F.from_json("body", PAGE_BODY_SCHEMA)
-    valid_json = F.try_parse_json("body").isNotNull()
+    parsed = F.from_json("_json", PAGE_BODY_SCHEMA)
+    valid_json = F.col("_json").isNotNull()
     data = F.col("_parsed.candles.data")
     return (
-        pages.withColumn("_parsed", parsed)
+        pages.withColumn("_json", page_json(F.col("body")))
+        .withColumn("_parsed", parsed)
         .withColumn("valid_json", valid_json)
         .withColumn("has_candles", F.col("valid_json") & F.col("_parsed.candles").isNotNull())
         .withColumn("data_rows", F.when(F.col("has_candles") & data.isNotNull(), F.size(data)))
@@ -262,7 +276,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
                 F.lit(False),
             ),
         )
-        .drop("_parsed")
+        .drop("_parsed", "_json")
     )
 
 
@@ -333,7 +347,7 @@ def decode_candle_pages(pages: DataFrame) -> DataFrame:
     may be numbers or numeric text, and are NULL when unparsable. Extra cells are ignored.
     """
     parsed = pages.filter(F.col("http_status") == 200).select(
-        "page_id", F.from_json("body", PAGE_BODY_SCHEMA).alias("_p")
+        "page_id", F.from_json(page_json(F.col("body")), PAGE_BODY_SCHEMA).alias("_p")
     )
     rows = parsed.select(
         "page_id",
@@ -342,7 +356,7 @@ def decode_candle_pages(pages: DataFrame) -> DataFrame:
     )
     numeric = {"open", "close", "high", "low", "volume", "value"}
     fields = [
-        (_cell(f).try_cast("double") if f in numeric else _cell(f)).alias(f) for f in BRONZE_FIELDS
+        (lenient_double(_cell(f)) if f in numeric else _cell(f)).alias(f) for f in BRONZE_FIELDS
     ]
     return rows.select("page_id", F.col("row_no").cast("int").alias("row_no"), *fields)
 

@@ -7,13 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.workspace import fresh_dir
+
 
 def dense_ids(df: DataFrame, order: list[str], start: DataFrame | int, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order``, without a single-task window.
 
     Rows are range-partitioned and sorted, each partition is numbered locally, and a table of
     per-partition counts (one row per partition, so bounded by the partition count) gives
-    each partition its offset.
+    each partition its offset. The partitioned rows are written out before they are counted:
+    computed twice, they could be partitioned differently and get wrong offsets.
     """
     spark = df.sparkSession
     ordered = (
@@ -22,6 +25,9 @@ def dense_ids(df: DataFrame, order: list[str], start: DataFrame | int, name: str
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    folder = fresh_dir(spark, "numbered-rows")
+    ordered.write.parquet(folder)
+    ordered = spark.read.schema(ordered.schema).parquet(folder)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     base = start if isinstance(start, DataFrame) else spark.createDataFrame([(int(start),)], "_start long")
     # The start value enters as a pseudo-partition before all others, so the running count of

@@ -12,6 +12,8 @@ Stored source is executed as it is: run only analyses saved by trusted users.
 
 from __future__ import annotations
 
+import builtins
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ ENTRY_POINT = "custom_plot"
 RESULT_SCHEMA = (
     "analysis_id long, ticker string, interval string, ts timestamp_ntz, open double, "
     "high double, low double, close double, volume double, sma_20 double, rsi_14 double, "
-    "added map<string, double>, error string"
+    "added map<string, double>, error string, added_text map<string, string>"
 )
 
 
@@ -41,7 +43,16 @@ class _InertChart:
 
 def _compile(code: str):
     chart = _InertChart()
-    namespace = {"pd": pd, "np": np, "px": chart, "go": chart, "make_subplots": chart}
+
+    def load(name, *args):
+        """Import as usual; libraries missing on the executors are charts, as far as a result goes."""
+        try:
+            return __import__(name, *args)
+        except ModuleNotFoundError:
+            return chart
+
+    known = {**vars(builtins), "__import__": load}
+    namespace = {"__builtins__": known, "pd": pd, "np": np, "px": chart, "go": chart, "make_subplots": chart}
     exec(compile(code, "<saved analysis>", "exec"), namespace)
     return namespace.get(ENTRY_POINT)
 
@@ -50,8 +61,8 @@ def run_saved_analysis(gold: DataFrame, analysis_id: int, code: str, limit: int
     """Run one saved analysis on each series' newest ``limit`` bars, ordered by time.
 
     One row per slice bar with the ten metric columns, ``added`` (the numeric columns the
-    analysis added, by name) and ``error`` (NULL, or why the analysis failed on that series,
-    in which case the bars come back unchanged).
+    analysis added, by name), ``error`` (NULL, or why the analysis failed on that series,
+    in which case the bars come back unchanged) and ``added_text`` (its other columns, as text).
     """
     ship_package(gold.sparkSession)
     slice_ = latest_n_bars_all_series(gold, limit)
@@ -65,20 +76,25 @@ def run_saved_analysis(gold: DataFrame, analysis_id: int, code: str, limit: int
             if function is None:
                 raise NameError(f"the analysis defines no {ENTRY_POINT}()")
             function(frame)
+            if missing := [c for c in base if c not in frame.columns]:
+                raise KeyError(f"the analysis removed {', '.join(missing)}")
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
-        added_names = [
-            c for c in frame.columns if c not in base and pd.api.types.is_numeric_dtype(frame[c])
-        ]
-        if added_names and error is None:
-            values = frame[added_names].astype("float64")
-            added = values.astype(object).where(values.notna(), None).to_dict("records")
-        else:
-            added = [{} for _ in range(len(frame))]
+        if error is not None or len(frame) != len(group):
+            frame = group.sort_values("ts", kind="stable").reset_index(drop=True)
+        new = [c for c in frame.columns if c not in base]
+        numeric = [c for c in new if pd.api.types.is_numeric_dtype(frame[c])]
+
+        def maps(names: list, convert) -> list[dict]:
+            columns = {str(c): [None if pd.isna(v) else convert(v) for v in frame[c]] for c in names}
+            return [{c: values[i] for c, values in columns.items()} for i in range(len(frame))]
+
+        added = maps(numeric, float)
         out = frame[base].copy()
         out.insert(0, "analysis_id", analysis_id)
         out["added"] = added
         out["error"] = error
+        out["added_text"] = maps([c for c in new if c not in numeric], str)
         return out
 
     return slice_.groupBy(*SERIES_KEY).applyInPandas(run, RESULT_SCHEMA)

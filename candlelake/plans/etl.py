@@ -204,6 +204,10 @@ def _run(
     log_run_event(spark, lake, run_id, "update", progress=10, status="Downloading", state="RUNNING")
     try:
         report, pages_used = chunk_report(plan, objects, pages)
+        # Written now: landing and refreshing change the files that a later evaluation would list.
+        outcomes = fresh_dir(spark, "chunk-report")
+        report.write.parquet(outcomes)
+        report = spark.read.schema(report.schema).parquet(outcomes)
         write_bronze_json(ingest.land_fetched_pages(pages_used), lake.landing_root)
         log_run_event(spark, lake, run_id, "update", progress=75, status="Spark processing")
         if tickers:

@@ -15,16 +15,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlelake.operators.clean import cast_candles, drop_incomplete, filter_tickers, survivors
-from candlelake.operators.indicators import add_indicators, add_indicators_by_month
+from candlelake.operators.indicators import add_indicators
 from candlelake.schemas import SILVER_COLUMNS
 from candlelake.sinks.gold import gold_rows, publish_full_refresh, publish_replace_tickers
 from candlelake.sinks.silver import write_silver_partitions
 
 DEFAULT_LOADED_AT = dt.datetime(2025, 1, 10)
 
-# Series longer than this are computed month by month, so no window partition outgrows a task.
-MAX_SERIES_ROWS = 5_000_000
-
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -42,13 +39,14 @@ def bronze_to_silver(
 
     ``bronze`` has a ``file_path`` column and the eight Bronze fields (see
     :func:`candlelake.sources.lake.scan_bronze_json`). When no row survives cleaning, Silver
-    is left exactly as it was. The number of rows whose path gives no ticker or interval is
-    counted during the write itself, so the count costs no extra pass.
+    is left exactly as it was. Requested tickers are selected first, by their paths, so files of
+    other tickers are not read. The rows read, and those whose path gives no ticker or interval,
+    are counted during the write itself, so the counts cost no extra pass.
     """
-    typed = bronze.transform(cast_candles)
+    typed = bronze.transform(cast_candles).transform(filter_tickers, tickers)
     # A cheap limit-1 probe on the filtered scan, before any shuffle or destructive write. It
     # runs on a plan without the observation, so only the write below is counted.
-    if typed.transform(filter_tickers, tickers).transform(drop_incomplete).isEmpty():
+    if typed.transform(drop_incomplete).isEmpty():
         return SilverReport(written=False)
     observation = Observation("bronze_to_silver")
     observed = typed.observe(
@@ -56,29 +54,14 @@ def bronze_to_silver(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("ticker").isNull() | F.col("interval").isNull()).alias("bad_path"),
     )
-    write_silver_partitions(survivors(observed.transform(filter_tickers, tickers)), silver_path)
+    write_silver_partitions(survivors(observed), silver_path)
     metrics = observation.get
     return SilverReport(written=True, bronze_rows=metrics["rows"], bad_path_rows=metrics["bad_path"])
 
 
-def silver_metrics(
-    silver: DataFrame, loaded_at: dt.datetime | str = DEFAULT_LOADED_AT, split_by_month: bool = False
-) -> DataFrame:
-    """Silver bars with SMA-20 and RSI-14, in the Gold row shape.
-
-    ``split_by_month`` computes each series month by month (see
-    :func:`candlelake.operators.indicators.add_indicators_by_month`) for series too long for
-    one task; the result is the same.
-    """
-    compute = add_indicators_by_month if split_by_month else add_indicators
-    return gold_rows(compute(silver.select(*SILVER_COLUMNS)), loaded_at)
-
-
-def longest_series(silver: DataFrame) -> int:
-    """Bars in the longest series: a count per series with map-side combining, then a max."""
-    counts = silver.groupBy("ticker", "interval").agg(F.count(F.lit(1)).alias("bars"))
-    row = counts.agg(F.max("bars")).first()
-    return int(row[0] or 0)
+def silver_metrics(silver: DataFrame, loaded_at: dt.datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
+    """Silver bars with SMA-20 and RSI-14, in the Gold row shape."""
+    return gold_rows(add_indicators(silver.select(*SILVER_COLUMNS)), loaded_at)
 
 
 def silver_to_gold(
@@ -86,21 +69,15 @@ def silver_to_gold(
     gold_root: str,
     tickers: Iterable[str] | None = None,
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
-    split_by_month: bool | None = None,
 ) -> int | None:
     """Add indicators to Silver and publish them as Gold.
 
     With ``tickers=None`` Gold is replaced as a whole (an empty Silver publishes nothing).
     With a list, only those tickers' Gold rows are replaced, following the request; an empty
     list is rejected. Keys are checked before the new version becomes visible.
-    ``split_by_month`` bounds every window partition to a month of bars (same result); by
-    default it is chosen from the longest series (see :func:`longest_series`).
     """
-    if split_by_month is None:
-        scope = silver if tickers is None else filter_tickers(silver, list(tickers))
-        split_by_month = longest_series(scope) > MAX_SERIES_ROWS
     if tickers is None:
-        return publish_full_refresh(silver_metrics(silver, loaded_at, split_by_month), gold_root)
+        return publish_full_refresh(silver_metrics(silver, loaded_at), gold_root)
     requested = list(tickers)
-    new_rows = silver_metrics(filter_tickers(silver, requested), loaded_at, split_by_month)
+    new_rows = silver_metrics(filter_tickers(silver, requested), loaded_at)
     return publish_replace_tickers(new_rows, gold_root, requested)

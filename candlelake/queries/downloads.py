@@ -96,10 +96,3 @@ def resync_lake(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025,
         lake,
         as_of=as_of,
     )
-
-
-def lake_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunk files of the store listing with their parsed chunk key."""
-    return ingest.chunk_files(table(spark, folder, "lake_objects")).select(
-        "object_key", "ticker", "interval", "year", "month", F.col("modified_at")
-    )

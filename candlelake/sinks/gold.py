@@ -2,15 +2,15 @@
 
 Plain Parquet has no transactions, so Gold is kept as:
 
-- ``data/v=<n>/ticker=<T>/``: the rows a publish wrote, partitioned by ticker, never changed;
-- ``_manifests/seq=<n>/``: for version ``n``, which ``data`` folder holds each ticker (one
-  small row per ticker);
-- ``_versions/``: a log of committed version numbers.
+- ``data/v=<publish>/ticker=<T>/``: the rows a publish wrote, partitioned by ticker, never changed;
+- ``_manifests/seq=<publish>/``: which ``data`` folder holds each ticker (one small row per ticker);
+- ``_versions/<n>``: the committed versions, each a file that names its publish.
 
-A publish writes its rows and its manifest, checks the new rows' keys, and only then appends
-its number to the log; readers open the newest logged version, so they see either the old
-table or the new one, never a mix. A publish that fails before the log append leaves the old
-Gold in place and removes the folders it had started.
+A publish works in folders named by an id of its own, checks the new rows' keys, and only then
+puts its version file in place; readers open the newest version, so they see either the old
+table or the new one, never a mix. A version file is never replaced: of two publishes that began
+from the same version one commits, and the other fails and removes its own folders. What a killed
+publish leaves behind is in nobody's way.
 
 Replacing some tickers writes only those tickers' rows; the manifest points every other ticker
 at the folder it already lives in, so a targeted publish costs the size of its new rows, not
@@ -20,6 +20,7 @@ the size of Gold.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -29,12 +30,12 @@ from pyspark.sql import functions as F
 from candlelake.functions.times import whole_seconds
 from candlelake.operators.quality import check_gold_keys
 from candlelake.schemas import CANDLE_KEY, GOLD_COLUMNS, GOLD_SCHEMA, METRIC_COLUMNS
-from candlelake.workspace import path_exists, remove_own
+from candlelake.workspace import remove_own
 
 VERSION_LOG = "_versions"
 MANIFESTS = "_manifests"
 DATA = "data"
-MANIFEST_SCHEMA = "ticker string, folder string, version long"
+MANIFEST_SCHEMA = "ticker string, folder string, publish string"
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
@@ -60,17 +61,32 @@ class GoldKeyError(ValueError):
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest committed version, or None for an absent Gold."""
-    log = f"{root}/{VERSION_LOG}"
-    if not path_exists(spark, log):
-        return None
-    row = spark.read.text(log).agg(F.max(F.col("value").cast("long"))).first()
-    return row[0] if row else None
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{VERSION_LOG}")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(log)] if fs.exists(log) else []
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def _commit(spark: SparkSession, root: str, version: int, publish: str) -> None:
+    """Put the version file in place, complete from the start, unless there is one already."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    log = path(f"{root}/{VERSION_LOG}")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(log)
+    draft, final = path(log, f".{publish}"), path(log, str(version))
+    out = fs.create(draft)
+    out.write(bytearray(publish.encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        fs.delete(draft, False)
+        raise RuntimeError(f"another publish committed Gold version {version} first; publish again")
 
 
 def _manifest(spark: SparkSession, root: str, version: int | None) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFESTS}/seq={version}")
+    publish = spark.read.text(f"{root}/{VERSION_LOG}/{version}").first()[0]
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFESTS}/seq={publish}")
 
 
 def read_gold(spark: SparkSession, root: str, tickers: Iterable[str] | None = None) -> DataFrame:
@@ -82,7 +98,7 @@ def read_gold(spark: SparkSession, root: str, tickers: Iterable[str] | None = No
     manifest = _manifest(spark, root, current_version(spark, root))
     if tickers is not None:
         manifest = manifest.filter(F.col("ticker").isin(sorted(set(tickers))))
-    paths = [f"{root}/{DATA}/v={r.version}/{r.folder}" for r in manifest.collect()]
+    paths = [f"{root}/{DATA}/v={r.publish}/{r.folder}" for r in manifest.collect()]
     if not paths:
         return spark.createDataFrame([], GOLD_SCHEMA)
     return (
@@ -93,14 +109,14 @@ def read_gold(spark: SparkSession, root: str, tickers: Iterable[str] | None = No
     )
 
 
-def _written_tickers(spark: SparkSession, path: str, version: int) -> DataFrame:
+def _written_tickers(spark: SparkSession, path: str, publish: str) -> DataFrame:
     """Ticker folders a write created, listed from the file system (no data is read)."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.listStatus(folder) if fs.exists(folder) else []
     names = [s.getPath().getName() for s in statuses if s.isDirectory()]
-    rows = [(unquote(n[len("ticker="):]), n, version) for n in names if n.startswith("ticker=")]
+    rows = [(unquote(n[len("ticker="):]), n, publish) for n in names if n.startswith("ticker=")]
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
@@ -122,10 +138,9 @@ def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
     spark = new_gold.sparkSession
     previous = current_version(spark, root)
     version = (previous or 0) + 1
-    data = f"{root}/{DATA}/v={version}"
-    manifest_path = f"{root}/{MANIFESTS}/seq={version}"
-    if path_exists(spark, data) or path_exists(spark, manifest_path):
-        raise RuntimeError(f"another publish is writing Gold version {version}; retry later")
+    publish = uuid.uuid4().hex
+    data = f"{root}/{DATA}/v={publish}"
+    manifest_path = f"{root}/{MANIFESTS}/seq={publish}"
     try:
         (
             new_gold.select(*GOLD_COLUMNS)
@@ -141,15 +156,13 @@ def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
             return None
         if violations:
             raise GoldKeyError("rows to publish have NULL or repeated keys; Gold left unchanged")
-        written = _written_tickers(spark, data, version)
+        written = _written_tickers(spark, data, publish)
         carried = spark.createDataFrame([], MANIFEST_SCHEMA)
         if kept is not None:
             carried = _manifest(spark, root, previous).filter(kept)
             carried = carried.join(written.select("ticker"), "ticker", "left_anti")
         carried.unionByName(written).coalesce(1).write.mode("errorifexists").parquet(manifest_path)
-        spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("append").text(
-            f"{root}/{VERSION_LOG}"
-        )
+        _commit(spark, root, version, publish)
     except BaseException:
         remove_own(spark, manifest_path)
         remove_own(spark, data)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.operators.runs import STATE_COLUMNS, run_latest_state
-from candlelake.workspace import path_exists, remove_own
+from candlelake.workspace import forget_copy, path_exists, write_once
 
 STATE_BUCKETS = 64
 EVENT_SCHEMA = (
@@ -71,17 +71,17 @@ def fold_batch(events: DataFrame, batch_id: int, state_path: str) -> None:
     # Every run already in the touched buckets enters the fold, so the fold rewrites them whole.
     folded = run_latest_state(as_registration.unionByName(new_events))
     result = folded.withColumn("bucket", _bucket()).select(*STATE_COLUMNS, "bucket")
-    # Materialised first, because the write replaces buckets that the result was read from.
+    # Materialised first, because the write replaces buckets that the result was read from; a
+    # repeated batch uses the copy it had finished.
     staged = f"{state_path}-staging/batch={batch_id}"
-    result.write.mode("overwrite").parquet(staged)
     (
-        spark.read.schema(STATE_SCHEMA).parquet(staged)
+        write_once(result, staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(state_path)
     )
-    remove_own(spark, staged)
+    forget_copy(spark, staged)
 
 
 def live_run_status(

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,6 +62,24 @@ def ship_package(spark: SparkSession) -> None:
     sc._candlelake_shipped = True
 
 
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """The rows stored at ``path`` and read back; a complete earlier copy there is used as it is.
+
+    For steps that replace data they were computed from: when such a step is interrupted and
+    repeated, its input may be gone, but the copy is not.
+    """
+    spark = rows.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def forget_copy(spark: SparkSession, path: str) -> None:
+    """Delete a copy made by :func:`write_once`, its mark of completeness first."""
+    remove_own(spark, f"{path}/_SUCCESS")
+    remove_own(spark, path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder the calling job created itself earlier in the same run."""
     jvm = spark.sparkContext._jvm

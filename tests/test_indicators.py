@@ -89,20 +89,3 @@ def test_preset_in_pandas_equals_native(spark):
     udf = analytics.apply_per_series(gold, feature_engineering, FEATURE_SCHEMA, limit=4).orderBy("ts").collect()
     assert [r.asDict() for r in native] == [r.asDict() for r in udf]
     assert native[0].price_change is None
-
-
-def test_month_split_equals_whole_series(spark, data_root):
-    from candlelake.queries.tables import silver
-
-    # Sparse months (one or two bars) make the carried rows span several months.
-    start = dt.datetime(2023, 1, 31)
-    sparse = [("SPRS", "1d", start + dt.timedelta(days=37 * i + (i % 3)), 1.0, 1.0, 1.0, 10.0 + (i * 7) % 5, 1.0) for i in range(40)]
-    for df in [silver(spark, f"{data_root}/sf0.001"), spark.createDataFrame(sparse, SILVER_DDL)]:
-        whole = silver_metrics(df).collect()
-        split = silver_metrics(df, split_by_month=True).collect()
-        key = lambda r: (r.ticker, r.interval, r.ts)
-        assert len(whole) == len(split)
-        for a, b in zip(sorted(whole, key=key), sorted(split, key=key)):
-            assert key(a) == key(b)
-            assert a.sma_20 == pytest.approx(b.sma_20, rel=1e-12)
-            assert a.rsi_14 == pytest.approx(b.rsi_14, rel=1e-12, abs=1e-9)

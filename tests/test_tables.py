@@ -133,19 +133,3 @@ def test_silver_report_counts_every_typed_row(spark):
     report = bronze_to_silver(raw, path)
     assert (report.written, report.bronze_rows, report.bad_path_rows) == (True, 3, 1)
     assert scan_silver(spark, path).count() == 2
-
-
-def test_long_series_switch_to_month_split(spark, monkeypatch):
-    from candlelake.plans import refresh
-
-    root_plain, root_split = fresh_dir(spark, "gold-test"), fresh_dir(spark, "gold-test")
-    start = dt.datetime(2024, 1, 25)
-    rows = [("AAA", "1d", start + dt.timedelta(days=3 * k), 1.0, 1.0, 1.0, float(k % 5), 1.0) for k in range(60)]
-    silver = spark.createDataFrame(rows, SILVER_DDL)
-    assert refresh.longest_series(silver) == 60
-    silver_to_gold(silver, root_plain)
-    monkeypatch.setattr(refresh, "MAX_SERIES_ROWS", 10)
-    silver_to_gold(silver, root_split)
-    plain = sorted(map(tuple, read_gold(spark, root_plain).collect()))
-    split = sorted(map(tuple, read_gold(spark, root_split).collect()))
-    assert plain == split
