@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -25,7 +26,7 @@ from candlelake.workspace import ship_package
 #: Controls that Python's str.split takes for white space and Unicode does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -47,11 +48,18 @@ class WordTokenizer:
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.pieces = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = byte_letters()
+        self.letters = dict(enumerate(byte_letters()))
         self.tokens = {i: token for token, i in {**self.ids, **self.special}.items()}
-        self.longest = max(len(self.symbols(token)) for token in self.ids)
+        #: The symbols of the longest token that ends with each pair of symbols.
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            if len(symbols := self.symbols(token)) > 1:
+                ending = "".join(symbols[-2:])
+                self.reach[ending] = max(self.reach.get(ending, 0), len(symbols))
+        self.longest = max(self.reach.values())
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.coded: dict[str, bytes] = {}
 
     def symbols(self, token: str) -> list[str]:
         """The single symbols a token is built from; a word-end mark belongs to the last letter."""
@@ -62,9 +70,11 @@ class WordTokenizer:
     def merged(self, parts: list[str]) -> list[str]:
         """The vocabulary's merges applied in their order, the leftmost first."""
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            ranks = [self.ranks.get(pair, len(self.ranks)) for pair in zip(parts, parts[1:])]
+            rank = min(ranks)
             if rank == len(self.ranks):
                 break
+            at = ranks.index(rank)
             parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
         return parts
 
@@ -74,7 +84,7 @@ class WordTokenizer:
         if fit is None:
             parts = [before, token] if before else [token]
             fit = self.merged([s for part in parts for s in self.symbols(part)]) == parts
-            if len(self.fits) > 4 * REMEMBERED_WORDS:
+            if len(self.fits) > 2 * REMEMBERED_WORDS:
                 self.fits.clear()
             self.fits[before, token] = fit
         return fit
@@ -88,42 +98,50 @@ class WordTokenizer:
                 node = node.setdefault(letter, {})
             node[word[-1] + self.end] = word
         encoded = {}
-        path: list[str] = []  # the letters down to the current node
-        last: list[tuple[str, int]] = []  # for each prefix on the path, its last token and where that begins
+        #: For each prefix down to the current node: its last token, where that begins, and its last letters.
+        last: list[tuple[str, int, str]] = []
         open_nodes = [iter(trie.items())]
         while open_nodes:
             for symbol, below in open_nodes[-1]:
-                tail = [*path[max(0, len(path) - self.longest + 1) :], symbol]
-                for k in range(len(tail)):
-                    begin, token = len(path) + 1 - len(tail) + k, "".join(tail[k:])
+                depth, before = len(last), last[-1][2] if last else ""
+                tail = before + symbol
+                for length in range(min(self.reach.get(before[-1:] + symbol, 1), depth + 1), 0, -1):
+                    begin, token = depth + 1 - length, tail[len(before) + 1 - length :]
                     if token in self.ids and self.follows(last[begin - 1][0] if begin else "", token):
                         break
                 if isinstance(below, dict):
-                    path.append(symbol)
-                    last.append((token, begin))
+                    last.append((token, begin, tail[-self.longest :]))
                     open_nodes.append(iter(below.items()))
                     break
                 ids = [self.ids[token]]
                 while begin:
-                    token, begin = last[begin - 1]
+                    token, begin, _ = last[begin - 1]
                     ids.append(self.ids[token])
-                encoded[below] = np.array(ids[::-1], "<u4").tobytes()
+                encoded[below] = struct.pack(f"<{len(ids)}I", *reversed(ids))
             else:
                 open_nodes.pop()
-                if path:
-                    path.pop()
+                if last:
                     last.pop()
         return encoded
 
+    def folded(self, chunk: str) -> str:
+        """Composed and in lower case, letter by letter: a sigma looks the same wherever it stands."""
+        if chunk.isascii():
+            return chunk.lower()
+        composed = unicodedata.normalize("NFC", chunk)
+        return "".join(c.lower() for c in composed) if "\u03a3" in composed else composed.lower()
+
     def learn(self, chunks: set[str]) -> None:
         """Encode pieces of text without white space and remember them."""
         words = {}
         for chunk in chunks:
-            folded = "".join(c.lower() for c in unicodedata.normalize("NFC", chunk))
-            words[chunk] = ["".join(self.letters[b] for b in w.encode()) for w in self.pieces.findall(folded)]
-        encoded = self.encode_words({w for found in words.values() for w in found})
+            found = self.pieces.findall(self.folded(chunk))
+            words[chunk] = [w.encode().decode("latin-1").translate(self.letters) for w in found]
+        if len(self.coded) > REMEMBERED_WORDS:
+            self.coded = {}
+        self.coded |= self.encode_words({w for found in words.values() for w in found if w not in self.coded})
         for chunk, found in words.items():
-            self.known[chunk] = b"".join([encoded[w] for w in found])
+            self.known[chunk] = b"".join([self.coded[w] for w in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts, as little-endian unsigned 32-bit integers."""
