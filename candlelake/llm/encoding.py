@@ -8,11 +8,13 @@ passes these last tokens down, so a prefix that many words share is encoded once
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +141,12 @@ class WordTokenizer:
             words[chunk] = [w.encode().decode("latin-1").translate(self.letters) for w in found]
         if len(self.coded) > REMEMBERED_WORDS:
             self.coded = {}
-        self.coded |= self.encode_words({w for found in words.values() for w in found if w not in self.coded})
+        new = {w for found in words.values() for w in found if w not in self.coded}
+        gc.disable()  # a trie has no cycles, and searching millions of its nodes for them takes long
+        try:
+            self.coded |= self.encode_words(new)
+        finally:
+            gc.enable()
         for chunk, found in words.items():
             self.known[chunk] = b"".join([self.coded[w] for w in found])
 
@@ -167,6 +174,12 @@ class WordTokenizer:
         return " ".join([known[i] for i in np.frombuffer(ids, "<u4").tolist() if i in known])
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(description: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that each finds the words of those before."""
+    return WordTokenizer(description)
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """The documents with `token_ids` (little-endian unsigned 32-bit integers, as read by
     ``numpy.frombuffer(ids, "<u4")``) and `decoded`, the text that decoding them gives.
@@ -181,7 +194,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     kept = documents.drop("token_ids", "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(description.value)
+        tokenizer = shared_tokenizer(description.value)
         for batch in sliced(batches):
             ids = tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])
             columns = [*batch.columns, pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
