@@ -25,6 +25,8 @@ from candlelake.llm.words import sliced
 from candlelake.workspace import fresh_dir, ship_package
 
 ARCHIVE_BYTES = 24 << 20
+#: One task reads about this many archives.
+ARCHIVES_READ_AT_ONCE = 4
 DICTIONARY_BYTES = 64 << 10
 #: A dictionary is built from the first records of its archive, up to this many bytes of them.
 SAMPLE_BYTES = 6 << 20
@@ -195,4 +197,6 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     schema = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return archives.repartition("path").mapInArrow(read, schema)
+    # A stated number, since the list of paths is so short that Spark would read them all in one task.
+    tasks = -(-archives.count() // ARCHIVES_READ_AT_ONCE) or 1
+    return archives.repartition(tasks, "path").mapInArrow(read, schema)
