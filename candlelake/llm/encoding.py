@@ -28,7 +28,9 @@ from candlelake.workspace import ship_package
 #: Controls that Python's str.split takes for white space and Unicode does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+#: Added to the code of a word's last letter; letters that stand for bytes have codes below it.
+WORD_END = 512
 
 
 def byte_letters() -> list[str]:
@@ -44,30 +46,30 @@ class WordTokenizer:
     def __init__(self, description: str) -> None:
         parsed = json.loads(description)
         model = parsed["model"]
-        self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        self.ids: dict[str, int] = {self.marked(token): i for token, i in model["vocab"].items()}
+        self.ranks = {tuple(map(self.marked, pair)): rank for rank, pair in enumerate(model["merges"])}
         self.special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.pieces = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = dict(enumerate(byte_letters()))
-        self.tokens = {i: token for token, i in {**self.ids, **self.special}.items()}
-        #: The symbols of the longest token that ends with each pair of symbols.
+        self.tokens = {i: token for token, i in {**model["vocab"], **self.special}.items()}
+        #: The length of the longest token that ends with each three symbols.
         self.reach: dict[str, int] = {}
         for token in self.ids:
-            if len(symbols := self.symbols(token)) > 1:
-                ending = "".join(symbols[-2:])
-                self.reach[ending] = max(self.reach.get(ending, 0), len(symbols))
-        self.longest = max(self.reach.values())
+            if len(token) > 2:
+                self.reach[token[-3:]] = max(self.reach.get(token[-3:], 0), len(token))
+        self.longest = max(map(len, self.ids))
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         self.coded: dict[str, bytes] = {}
 
-    def symbols(self, token: str) -> list[str]:
-        """The single symbols a token is built from; a word-end mark belongs to the last letter."""
+    def marked(self, token: str) -> str:
+        """The token with one character for each symbol: a last letter and its word-end mark become one."""
         if token.endswith(self.end) and len(token) > len(self.end):
-            return [*token[: -len(self.end) - 1], token[-len(self.end) - 1 :]]
-        return list(token)
+            token = token.removesuffix(self.end)
+            return token[:-1] + chr(ord(token[-1]) + WORD_END)
+        return token
 
     def merged(self, parts: list[str]) -> list[str]:
         """The vocabulary's merges applied in their order, the leftmost first."""
@@ -85,7 +87,7 @@ class WordTokenizer:
         fit = self.fits.get((before, token))
         if fit is None:
             parts = [before, token] if before else [token]
-            fit = self.merged([s for part in parts for s in self.symbols(part)]) == parts
+            fit = self.merged([*before, *token]) == parts
             if len(self.fits) > 2 * REMEMBERED_WORDS:
                 self.fits.clear()
             self.fits[before, token] = fit
@@ -97,33 +99,44 @@ class WordTokenizer:
         for word in words:
             node = trie
             for letter in word[:-1]:
-                node = node.setdefault(letter, {})
-            node[word[-1] + self.end] = word
+                if letter not in node:
+                    node[letter] = {}
+                node = node[letter]
+            node[chr(ord(word[-1]) + WORD_END)] = word
+        ids, reach, fits = self.ids, self.reach, self.fits
         encoded = {}
-        #: For each prefix down to the current node: its last token, where that begins, and its last letters.
-        last: list[tuple[str, int, str]] = []
-        open_nodes = [iter(trie.items())]
-        while open_nodes:
-            for symbol, below in open_nodes[-1]:
-                depth, before = len(last), last[-1][2] if last else ""
+        #: The state of a prefix is its last token and the state of what is before that token.
+        #: `states` has those of the current node's prefixes by length.
+        states: list[tuple] = []
+        waiting: list[tuple] = [(0, "", ("", None), trie)]
+        while waiting:
+            depth, before, state, node = waiting.pop()
+            if depth == len(states):
+                states.append(state)
+            else:
+                states[depth] = state
+            for symbol, below in node.items():
                 tail = before + symbol
-                for length in range(min(self.reach.get(before[-1:] + symbol, 1), depth + 1), 0, -1):
-                    begin, token = depth + 1 - length, tail[len(before) + 1 - length :]
-                    if token in self.ids and self.follows(last[begin - 1][0] if begin else "", token):
-                        break
+                length = min(reach.get(tail[-3:], 2), depth + 1)
+                while length > 1:
+                    token = tail[-length:]
+                    if token in ids:
+                        last = states[depth + 1 - length][0]
+                        fit = fits.get((last, token))
+                        if self.follows(last, token) if fit is None else fit:
+                            break
+                    length -= 1
+                else:
+                    token = symbol
+                state = (token, states[depth + 1 - length])
                 if isinstance(below, dict):
-                    last.append((token, begin, tail[-self.longest :]))
-                    open_nodes.append(iter(below.items()))
-                    break
-                ids = [self.ids[token]]
-                while begin:
-                    token, begin, _ = last[begin - 1]
-                    ids.append(self.ids[token])
-                encoded[below] = struct.pack(f"<{len(ids)}I", *reversed(ids))
-            else:
-                open_nodes.pop()
-                if last:
-                    last.pop()
+                    waiting.append((depth + 1, tail[-self.longest :], state, below))
+                    continue
+                found = []
+                while state[1]:
+                    found.append(ids[state[0]])
+                    state = state[1]
+                encoded[below] = struct.pack(f"<{len(found)}I", *reversed(found))
         return encoded
 
     def folded(self, chunk: str) -> str:
@@ -138,15 +151,13 @@ class WordTokenizer:
         words = {}
         for chunk in chunks:
             found = self.pieces.findall(self.folded(chunk))
-            words[chunk] = [w.encode().decode("latin-1").translate(self.letters) for w in found]
+            if not (chunk.isascii() and chunk.isprintable()):  # those letters stand for themselves
+                found = [w.encode().decode("latin-1").translate(self.letters) for w in found]
+            words[chunk] = found
         if len(self.coded) > REMEMBERED_WORDS:
             self.coded = {}
         new = {w for found in words.values() for w in found if w not in self.coded}
-        gc.disable()  # a trie has no cycles, and searching millions of its nodes for them takes long
-        try:
-            self.coded |= self.encode_words(new)
-        finally:
-            gc.enable()
+        self.coded |= self.encode_words(new)
         for chunk, found in words.items():
             self.known[chunk] = b"".join([self.coded[w] for w in found])
 
@@ -165,13 +176,16 @@ class WordTokenizer:
             self.known = {}
         for token, i in self.special.items():
             self.known[token] = np.array([i], "<u4").tobytes()
-        self.learn(set().union(*cut) - self.known.keys())
+        gc.disable()  # tries and lists of words have no cycles, and searching millions of them takes long
+        try:
+            self.learn(set().union(*cut) - self.known.keys())
+        finally:
+            gc.enable()
         return [b"".join([self.known[chunk] for chunk in chunks]) for chunks in cut]
 
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces, special ones included; ids outside the vocabulary are left out."""
-        known = self.tokens
-        return " ".join([known[i] for i in np.frombuffer(ids, "<u4").tolist() if i in known])
+        return " ".join(filter(None, map(self.tokens.get, np.frombuffer(ids, "<u4").tolist())))
 
 
 @lru_cache(maxsize=1)
