@@ -61,6 +61,18 @@ def test_retries_then_gives_up():
     assert exchange.calls.count(("A", 500)) == 6
 
 
+def test_failed_connections_are_retried():
+    exchange, waits, failures = FakeExchange({"A": 3}), [], [ConnectionResetError("made up"), TimeoutError("made up")]
+
+    def unsteady(params):
+        if failures:
+            raise failures.pop()
+        return exchange(params)
+
+    got = list(fetch_chunk(unsteady, chunk("A"), backoff=2.0, pause=(0, 0), sleep=waits.append))
+    assert [p["http_status"] for p in got] == [200] and waits == [2.0, 4.0]
+
+
 def test_fetched_pages_replay_and_decode(spark):
     exchange = FakeExchange({"A": 1001, "B": 3}, fail={("C", 0): (500, "down")})
     chunks = spark.createDataFrame([chunk("A"), chunk("B"), chunk("C")])
