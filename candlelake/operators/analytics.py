@@ -112,15 +112,15 @@ def interval_availability(
 ) -> DataFrame:
     """Per requested ticker: whether daily and minute data exist, and the interval to show.
 
-    ``requested`` has a ``ticker`` column; tickers are upper-cased before lookup. Gold is
-    first semi-joined to the request, so only requested tickers are aggregated, and the
-    availability flags are partial aggregates combined on the map side.
+    ``requested`` has a ``ticker`` column; tickers are upper-cased before lookup. Gold is first
+    reduced to its distinct series on the map side, so bars are neither shuffled nor joined.
     """
     wanted = requested.select(F.upper("ticker").alias("ticker")).filter(
         F.col("ticker").isNotNull()
     ).distinct()
     present = (
-        gold.join(wanted, "ticker", "left_semi")
+        gold.select(*SERIES_KEY)
+        .distinct()
         .groupBy("ticker")
         .agg(
             F.bool_or(F.col("interval") == DAILY).alias("has_1d"),

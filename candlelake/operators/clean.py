@@ -43,11 +43,12 @@ def json_rows(bronze: DataFrame, path_column: str = "file_path") -> DataFrame:
     return bronze.filter(is_json_file(F.col(path_column)))
 
 
-def cast_candles(bronze: DataFrame, path_column: str = "file_path") -> DataFrame:
+def cast_candles(bronze: DataFrame, path_column: str = "file_path", keep: Iterable[str] = ()) -> DataFrame:
     """Type Bronze rows: one row per ``.json`` row with ticker, interval, ts and OHLCV.
 
     ``ts`` is the parsed bar start, NULL when malformed. ``value`` and ``end`` are dropped;
-    prices are copied unchanged, NULL and NaN included. Nothing else is dropped here.
+    prices are copied unchanged, NULL and NaN included. Nothing else is dropped here. Columns
+    named in ``keep`` follow unchanged.
     """
     return (
         bronze.transform(json_rows, path_column)
@@ -61,6 +62,7 @@ def cast_candles(bronze: DataFrame, path_column: str = "file_path") -> DataFrame
             "low",
             "close",
             "volume",
+            *keep,
         )
     )
 

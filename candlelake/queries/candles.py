@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.lineage import is_json_file, path_interval, path_ticker
-from candlelake.operators import analytics, clean, indicators, quality
+from candlelake.operators import analytics, backtest, charts, clean, completeness, indicators, peers, quality
+from candlelake.operators.ingest import normalize_tickers
 from candlelake.plans import refresh
 from candlelake.queries.tables import gold, raw_candles, silver, table
-from candlelake.schemas import FEATURE_COLUMNS, SILVER_COLUMNS
+from candlelake.schemas import DAILY, FEATURE_COLUMNS, SILVER_COLUMNS
 from candlelake.sinks import exports
 from candlelake.sinks.gold import read_gold
 from candlelake.sources.lake import empty_silver, scan_silver
@@ -178,7 +179,7 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of Bronze (``.json`` rows), Silver, Gold and the analysis."""
     bronze = raw_candles(spark, folder)
     bronze_json = bronze.filter(is_json_file(F.col("file_path"))).drop("file_path")
-    silver_df = silver(spark, folder)
+    silver_df = bronze_to_silver(spark, folder)
     gold_df = refresh.silver_metrics(silver_df)
     return analytics.dataset_summary(
         [
@@ -191,10 +192,9 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interval_availability(spark: SparkSession, folder: str, preferred: str = "1d") -> DataFrame:
-    from candlelake.operators.ingest import normalize_tickers
-
+    """Which intervals each requested ticker has; a series is in Gold when it has a complete bar."""
     requested = normalize_tickers(table(spark, folder, "fetch_requests")).select("ticker")
-    return analytics.interval_availability(gold(spark, folder), requested, preferred)
+    return analytics.interval_availability(drop_incomplete(spark, folder), requested, preferred)
 
 
 def export_series_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,3 +215,31 @@ def export_analysis(spark: SparkSession, folder: str, fmt: str = "json") -> Data
 def interval_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars against the minute bars of the same day, with their differences."""
     return analytics.interval_consistency(silver(spark, folder))
+
+
+def trades_above_sma(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest of holding every series while its close is above its SMA-20."""
+    return backtest.trades_above_sma(gold(spark, folder))
+
+
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars that landed more than once with different values."""
+    landing = ["landed_at", "file_path", "line"]
+    typed = clean.cast_candles(table(spark, folder, "raw_candles"), keep=landing)
+    return completeness.bar_revisions(clean.drop_incomplete(typed))
+
+
+def chart_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly and weekly candles with indicators."""
+    return charts.chart_intervals(silver(spark, folder))
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing minute bars inside trading sessions."""
+    return completeness.series_gaps(silver(spark, folder), table(spark, folder, "trading_sessions"))
+
+
+def nearest_shares(spark: SparkSession, folder: str, k: int = 10, min_days: int = 20) -> DataFrame:
+    """The shares whose daily returns move most like each share's own."""
+    changes = pct_change(spark, folder).filter(F.col("interval") == DAILY)
+    return peers.nearest_shares(changes, k, min_days)

@@ -648,7 +648,112 @@ RESYNC_LAKE_SQL = _download_report(
     )
 )
 
+TRADES_ABOVE_SMA_SQL = f"""
+WITH {GOLD_CTE},
+held AS (
+    SELECT *, close - sma_20 > 0.000001 AS held,
+        row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS n
+    FROM gold
+),
+runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS run FROM held WHERE held
+),
+trades AS (
+    SELECT ticker, "interval", min(ts) AS entry_ts, arg_min(close, ts) AS entry_price, max(n) AS last_n, count(*) AS bars
+    FROM runs GROUP BY ticker, "interval", run
+)
+SELECT t.ticker, t."interval", entry_ts, entry_price, h.ts AS exit_ts, h.close AS exit_price, bars,
+    CASE WHEN entry_price <> 0 THEN (h.close / entry_price - 1) * 100 END AS return_pct
+FROM trades t LEFT JOIN held h ON h.ticker = t.ticker AND h."interval" = t."interval" AND h.n = t.last_n + 1
+"""
+
+BAR_REVISIONS_SQL = f"""
+WITH {SILVER_CTE.replace("        file_path,", "        file_path, landed_at, line,").replace(
+    "SELECT ticker, \"interval\", ts, open, high, low, close, volume FROM typed_all", "SELECT * FROM typed_all")},
+landings AS (
+    SELECT *, concat_ws('|', coalesce(open::VARCHAR, '-'), coalesce(high::VARCHAR, '-'), coalesce(low::VARCHAR, '-'),
+                        coalesce(close::VARCHAR, '-'), coalesce(volume::VARCHAR, '-')) AS bar,
+        row_number() OVER (PARTITION BY ticker, "interval", ts ORDER BY landed_at, file_path, line) AS up,
+        row_number() OVER (PARTITION BY ticker, "interval", ts ORDER BY landed_at DESC, file_path DESC, line DESC) AS down
+    FROM usable
+),
+bars AS (
+    SELECT ticker, "interval", ts, count(DISTINCT bar) AS versions, min(landed_at) AS first_landed_at,
+        max(landed_at) AS last_landed_at,
+        max(close) FILTER (WHERE up = 1) AS first_close, max(close) FILTER (WHERE down = 1) AS last_close,
+        max(volume) FILTER (WHERE up = 1) AS first_volume, max(volume) FILTER (WHERE down = 1) AS last_volume,
+        max(bar) FILTER (WHERE down = 1) AS last_bar
+    FROM landings GROUP BY ticker, "interval", ts
+)
+SELECT b.ticker, b."interval", b.ts, versions, first_landed_at, last_landed_at, first_close, last_close,
+    first_volume, last_volume,
+    last_bar = concat_ws('|', coalesce(open::VARCHAR, '-'), coalesce(high::VARCHAR, '-'), coalesce(low::VARCHAR, '-'),
+                         coalesce(close::VARCHAR, '-'), coalesce(volume::VARCHAR, '-')) AS silver_is_latest
+FROM bars b JOIN silver s ON s.ticker = b.ticker AND s."interval" = b."interval" AND s.ts = b.ts
+WHERE versions > 1
+"""
+
+# Indicators over hourly and weekly candles: the indicator steps applied to derived bars.
+CHART_INTERVALS_SQL = f"""
+WITH {SILVER_CTE.replace("silver AS (", "bars AS (")},
+numbers AS (
+    SELECT ticker, ts, CASE WHEN "interval" = '1m' THEN '1h' ELSE '1w' END AS "interval",
+        CASE WHEN "interval" = '1m' THEN date_trunc('hour', ts) ELSE date_trunc('week', ts)::TIMESTAMP END AS start,
+        CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,
+        CASE WHEN NOT isnan(low) THEN low END AS low, close, CASE WHEN NOT isnan(volume) THEN volume END AS volume
+    FROM bars
+),
+silver AS (
+    SELECT ticker, "interval", start AS ts, arg_min(open, ts) FILTER (WHERE open IS NOT NULL) AS open,
+        max(high) AS high, min(low) AS low, arg_max(close, ts) AS close, sum(volume) AS volume, count(*) AS bars
+    FROM numbers GROUP BY ticker, "interval", start
+){GOLD_CTE[len(SILVER_CTE):]}
+SELECT g.* EXCLUDE (created_at), s.bars FROM gold g JOIN silver s USING (ticker, "interval", ts)
+"""
+
+# Every expected minute as a row of its own.
+SERIES_GAPS_SQL = f"""
+WITH {SILVER_CTE},
+bars AS (SELECT DISTINCT ticker, date_trunc('minute', ts) AS m FROM silver WHERE "interval" = '1m'),
+spans AS (SELECT ticker, min(m)::DATE AS first_day, max(m)::DATE AS last_day FROM bars GROUP BY ticker),
+minutes AS (
+    SELECT ticker, opens_at, closes_at,
+        unnest(generate_series(date_trunc('minute', opens_at), closes_at, INTERVAL 1 MINUTE)) AS m
+    FROM trading_sessions WHERE closes_at IS NOT NULL
+),
+missing AS (
+    SELECT DISTINCT e.ticker, e.m FROM minutes e JOIN spans s ON s.ticker = e.ticker
+        AND e.m::DATE BETWEEN s.first_day AND s.last_day
+    WHERE e.m >= opens_at AND e.m < closes_at
+      AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = e.ticker AND b.m = e.m)
+),
+runs AS (
+    SELECT *, m - row_number() OVER (PARTITION BY ticker ORDER BY m) * INTERVAL 1 MINUTE AS run FROM missing
+)
+SELECT ticker, min(m) AS gap_start, max(m) AS gap_end, count(*) AS minutes FROM runs GROUP BY ticker, run
+"""
+
+NEAREST_SHARES_SQL = f"""
+WITH changes AS ({PCT_CHANGE_SQL}),
+daily AS (SELECT ticker, ts, price_change FROM changes WHERE "interval" = '1d' AND price_change IS NOT NULL),
+pairs AS (
+    SELECT a.ticker, b.ticker AS peer, round(corr(a.price_change, b.price_change), 9) AS correlation, count(*) AS days
+    FROM daily a JOIN daily b ON a.ts = b.ts AND a.ticker <> b.ticker
+    GROUP BY a.ticker, b.ticker
+    HAVING count(*) >= 20 AND min(a.price_change) < max(a.price_change) AND min(b.price_change) < max(b.price_change)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS rank FROM pairs
+)
+SELECT ticker, peer, rank, correlation, days FROM ranked WHERE rank <= 10
+"""
+
 QUERIES = {
+    "backtest_price_vs_sma": TRADES_ABOVE_SMA_SQL,
+    "bar_revisions": BAR_REVISIONS_SQL,
+    "build_chart_intervals": CHART_INTERVALS_SQL,
+    "series_gaps": SERIES_GAPS_SQL,
+    "nearest_shares": NEAREST_SHARES_SQL,
     "run_etl": RUN_ETL_SQL,
     "resync_lake": RESYNC_LAKE_SQL,
     "fetch_paged_candles": FETCH_PAGED_CANDLES_SQL,

@@ -7,6 +7,11 @@ from conftest import duck_over
 from helpers import assert_same_rows
 
 JOBS = {
+    "backtest_price_vs_sma": candles.trades_above_sma,
+    "bar_revisions": candles.bar_revisions,
+    "build_chart_intervals": candles.chart_intervals,
+    "series_gaps": candles.series_gaps,
+    "nearest_shares": candles.nearest_shares,
     "run_etl": downloads.run_etl,
     "resync_lake": downloads.resync_lake,
     "fetch_paged_candles": downloads.fetch_paged_candles,
