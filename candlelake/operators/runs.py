@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN_STATES = ["PENDING", "RUNNING", "SUCCESS", "FAILURE", "REVOKED"]
 STATE_COLUMNS = ["run_id", "ticker", "progress", "status", "state", "last_seq"]
 
 

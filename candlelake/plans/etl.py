@@ -20,8 +20,9 @@ from candlelake.operators import ingest
 from candlelake.plans.refresh import DEFAULT_LOADED_AT, bronze_to_silver, silver_to_gold
 from candlelake.schemas import BRONZE_FIELDS, CHUNK_KEY
 from candlelake.sinks.bronze import write_bronze_json
-from candlelake.sources.lake import scan_bronze_json, scan_silver
-from candlelake.workspace import fresh_dir, path_exists
+from candlelake.sources.exchange import Transport, fetch_paged_pages
+from candlelake.sources.lake import list_store_objects, scan_bronze_json, scan_silver
+from candlelake.workspace import fresh_dir, path_exists, remove_own
 
 OUTCOME_COLUMNS = [*CHUNK_KEY, "start_date", "end_date", "path", "outcome", "rows"]
 RUN_LOG_SCHEMA = (
@@ -52,6 +53,15 @@ class Lake:
     def fresh(cls, spark: SparkSession, existing_bronze: DataFrame | None = None) -> "Lake":
         return cls.at(fresh_dir(spark, "lake"), existing_bronze)
 
+    def new_pages_folder(self) -> str:
+        """An unused folder of the lake for the pages of one download."""
+        return f"{self.landing_root.rsplit('/', 1)[0]}/pages/run={uuid.uuid4().hex}"
+
+    def objects(self, spark: SparkSession) -> DataFrame:
+        """The listing of the raw store."""
+        root, folder = self.landing_root.rsplit("/", 1)
+        return list_store_objects(spark, root, folder)
+
     def bronze(self, spark: SparkSession) -> DataFrame:
         landed = scan_bronze_json(spark, self.landing_root) if path_exists(spark, self.landing_root) else None
         parts = [df for df in (self.existing_bronze, landed) if df is not None]
@@ -144,9 +154,21 @@ def chosen_pages(pending: DataFrame, pages: DataFrame) -> DataFrame:
     return matching.join(best.select(*chunk, "run_id"), [*chunk, "run_id"], "left_semi")
 
 
-def chunk_report(plan: DataFrame, objects: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcome of every planned chunk, and the pages chosen for the pending ones."""
-    pending = ingest.pending_chunks(plan, objects).withColumn(
+def chunks_to_fetch(plan: DataFrame, objects: DataFrame, refresh_open: bool) -> DataFrame:
+    """Planned chunks that the store lacks and, on request, those that landed before their period had ended."""
+    pending = ingest.pending_chunks(plan, objects)
+    if not refresh_open:
+        return pending
+    landed_early = _month_key(ingest.refresh_open_chunks(objects)).drop("month")
+    again = _month_key(plan).join(landed_early, ["ticker", "interval", "year", "_month_key"], "left_semi")
+    return pending.unionByName(again.select(*pending.columns)).dropDuplicates(CHUNK_KEY)
+
+
+def chunk_report(
+    plan: DataFrame, objects: DataFrame, pages: DataFrame, refresh_open: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Outcome of every planned chunk, and the pages chosen for those to fetch."""
+    pending = chunks_to_fetch(plan, objects, refresh_open).withColumn(
         "interval_code", F.when(F.col("interval") == "1m", F.lit(1)).otherwise(F.lit(24))
     )
     pages_used = chosen_pages(pending, pages)
@@ -196,20 +218,26 @@ def _run(
     pages: DataFrame,
     lake: Lake,
     loaded_at: dt.datetime | str,
+    refresh_open: bool = False,
+    only_landed: bool = False,
 ) -> DataFrame:
+    """Land the chunks' pages and refresh the planned tickers, or only those with a newly landed chunk."""
     run_id = uuid.uuid4().hex
     plan = ingest.chunk_bounds(planned)
     tickers = sorted(r[0] for r in plan.select("ticker").distinct().collect())
     log_run_event(spark, lake, run_id, "add", ",".join(tickers), 0, "Queued", "PENDING")
     log_run_event(spark, lake, run_id, "update", progress=10, status="Downloading", state="RUNNING")
     try:
-        report, pages_used = chunk_report(plan, objects, pages)
+        report, pages_used = chunk_report(plan, objects, pages, refresh_open)
         # Written now: landing and refreshing change the files that a later evaluation would list.
         outcomes = fresh_dir(spark, "chunk-report")
         report.write.parquet(outcomes)
         report = spark.read.schema(report.schema).parquet(outcomes)
         write_bronze_json(ingest.land_fetched_pages(pages_used), lake.landing_root)
         log_run_event(spark, lake, run_id, "update", progress=75, status="Spark processing")
+        if only_landed:
+            landed = report.filter(F.col("outcome") == "SUCCESS").select("ticker").distinct()
+            tickers = sorted(r[0] for r in landed.collect())
         if tickers:
             _refresh(spark, lake, tickers, loaded_at)
     except Exception as failure:
@@ -220,43 +248,72 @@ def _run(
 
 
 def fetch_pending(
-    plan: DataFrame, objects: DataFrame, transport, lake: Lake, run_id: str, concurrency: int = 12
+    plan: DataFrame,
+    objects: DataFrame,
+    transport: Transport,
+    path: str,
+    concurrency: int = 12,
+    refresh_open: bool = False,
+    **pacing,
 ) -> DataFrame:
-    """Download every pending chunk of a plan and record its pages once, in the lake.
+    """Download every chunk of a plan that is to be fetched and record its pages once, at ``path``.
 
     The pages are written before anything reads them, so decoding, counting and landing never
-    repeat a request, even when a task is retried later.
+    repeat a request, even when a task is retried later. ``pacing`` are the retries and waits of
+    :func:`candlelake.sources.exchange.fetch_paged_pages`.
     """
-    from candlelake.sources.exchange import fetch_paged_pages
-
     spark = plan.sparkSession
-    pending = ingest.pending_chunks(ingest.chunk_bounds(plan), objects).select(
-        F.lit(run_id).alias("run_id"),
+    pending = chunks_to_fetch(ingest.chunk_bounds(plan), objects, refresh_open).select(
+        F.lit(path.rsplit("=", 1)[-1]).alias("run_id"),
         "ticker",
         F.when(F.col("is_index"), F.lit("SNDX")).otherwise(F.lit("TQBR")).alias("board"),
         F.when(F.col("interval") == "1m", F.lit(1)).otherwise(F.lit(24)).alias("interval_code"),
         F.date_format("start_date", "yyyy-MM-dd").alias("from_date"),
         F.date_format("end_date", "yyyy-MM-dd").alias("till_date"),
     )
-    path = f"{lake.landing_root.rsplit('/', 1)[0]}/pages/run={run_id}"
-    fetch_paged_pages(pending, transport, concurrency).write.mode("overwrite").parquet(path)
+    fetch_paged_pages(pending, transport, concurrency, **pacing).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def run_etl_live(
     requests: DataFrame,
     objects: DataFrame,
-    transport,
+    transport: Transport,
     lake: Lake,
     concurrency: int = 12,
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
+    refresh_open: bool = False,
 ) -> DataFrame:
     """:func:`run_etl` against the exchange itself: pending chunks are downloaded through
     ``transport`` (see :mod:`candlelake.sources.exchange`), recorded, then processed."""
     spark = requests.sparkSession
     planned = ingest.plan_chunks(requests)
-    pages = fetch_pending(planned, objects, transport, lake, uuid.uuid4().hex, concurrency)
-    return _run(spark, planned, objects, pages, lake, loaded_at)
+    pages = fetch_pending(planned, objects, transport, lake.new_pages_folder(), concurrency, refresh_open)
+    return _run(spark, planned, objects, pages, lake, loaded_at, refresh_open)
+
+
+def complete_open_chunks(
+    objects: DataFrame,
+    transport: Transport,
+    lake: Lake,
+    concurrency: int = 12,
+    loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
+    **pacing,
+) -> DataFrame:
+    """Fetch again every chunk that landed before its month or year had ended.
+
+    Returns the outcome of each. Refetched chunks land as new files beside the earlier ones, which
+    also stay when a fetch fails; Silver and Gold are replaced only for tickers with a refetched
+    chunk. The recorded pages are deleted at the end.
+    """
+    spark = objects.sparkSession
+    early = ingest.refresh_open_chunks(objects).withColumn("is_index", is_index(F.col("ticker")))
+    folder = lake.new_pages_folder()
+    try:
+        pages = fetch_pending(early, objects, transport, folder, concurrency, refresh_open=True, **pacing)
+        return _run(spark, early, objects, pages, lake, loaded_at, refresh_open=True, only_landed=True)
+    finally:
+        remove_own(spark, folder)
 
 
 def run_etl(
@@ -265,17 +322,19 @@ def run_etl(
     pages: DataFrame,
     lake: Lake,
     loaded_at: dt.datetime | str = DEFAULT_LOADED_AT,
+    refresh_open: bool = False,
 ) -> DataFrame:
     """Serve download requests end to end and return the outcome of every planned chunk.
 
     Tickers are normalised once at entry; chunks are planned per request and merged. A chunk
-    already in the store is ``SKIP``; the others replay their recorded pages and are
+    already in the store is ``SKIP``, unless ``refresh_open`` asks for those that landed before
+    their month or year had ended; the others replay their recorded pages and are
     ``SUCCESS`` (landed as one Bronze file, records sorted by begin), ``EMPTY`` or ``FAILED``
     (nothing landed). Silver and Gold are then refreshed for exactly the requested tickers,
     replacing those tickers only. Progress and the final state go to the run-status log.
     """
     spark = requests.sparkSession
-    return _run(spark, ingest.plan_chunks(requests), objects, pages, lake, loaded_at)
+    return _run(spark, ingest.plan_chunks(requests), objects, pages, lake, loaded_at, refresh_open)
 
 
 def resync_lake(

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DoubleType,
-    IntegerType,
     StringType,
     StructField,
     StructType,
@@ -32,7 +31,6 @@ BRONZE_SCHEMA = StructType(
 
 SERIES_KEY = ["ticker", "interval"]
 CANDLE_KEY = ["ticker", "interval", "ts"]
-PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 SILVER_COLUMNS = ["ticker", "interval", "ts", "open", "high", "low", "close", "volume"]
 SILVER_SCHEMA = StructType(
@@ -65,14 +63,6 @@ FEATURE_COLUMNS = METRIC_COLUMNS + ["volatility", "price_change"]
 
 # Chunks of a download plan: one year of daily bars or one month of minute bars.
 CHUNK_KEY = ["ticker", "interval", "year", "month"]
-CHUNK_SCHEMA = StructType(
-    [
-        StructField("ticker", StringType()),
-        StructField("interval", StringType()),
-        StructField("year", IntegerType()),
-        StructField("month", IntegerType()),
-    ]
-)
 
 # Exchange interval codes and the interval labels stored in the lake.
 DAILY, MINUTE = "1d", "1m"
