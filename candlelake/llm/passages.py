@@ -99,7 +99,10 @@ def reference_index(documents: DataFrame) -> DataFrame:
 
 
 def repeated_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
-    """(place, windows): windows in contested blocks that an earlier document has too."""
+    """(place, windows): windows in contested blocks that an earlier document has too.
+
+    A window is one row for all documents in a few MB of text, so that common windows make few rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -111,15 +114,22 @@ def repeated_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
                              scrambled(blocks.view(np.uint64)) ^ texts.astype(np.uint64))
             chosen = wanted[found.block_of]
             place = batch.column("place").to_numpy()[found.text[chosen]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.windows[chosen].view(np.int64)), pa.array(found.others[chosen].view(np.int64)), pa.array(place)],
-                ["one", "two", "place"],
-            )
+            one, two = found.windows[chosen].view(np.int64), found.others[chosen].view(np.int64)
+            order = np.lexsort((place, two, one))
+            one, two, place = one[order], two[order], place[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+            begin = np.flatnonzero(new)
+            places = pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)), pa.int32()), pa.array(place))
+            yield pa.RecordBatch.from_arrays([pa.array(one[begin]), pa.array(two[begin]), places], ["one", "two", "places"])
 
     asked = documents.join(marks.where(F.size("contested") > 0).select("place", "contested"), "place")
-    windows = asked.select("place", "doc_id", "text", "contested").mapInArrow(run, "one bigint, two bigint, place bigint")
-    firsts = windows.groupBy("one", "two").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    late = windows.join(firsts.where("first < last"), ["one", "two"]).where("place > first")
+    windows = asked.select("place", "doc_id", "text", "contested").mapInArrow(run, "one bigint, two bigint, places array<bigint>")
+    firsts = windows.groupBy("one", "two").agg(
+        F.min(F.get("places", F.lit(0))).alias("first"), F.max(F.element_at("places", -1)).alias("last")
+    )
+    later = F.filter("places", lambda place: place > F.col("first"))
+    late = windows.join(firsts.where("first < last"), ["one", "two"]).select("one", F.explode(later).alias("place"))
     return late.groupBy("place").agg(F.collect_set("one").alias("windows"))
 
 
