@@ -18,7 +18,7 @@ Nothing is cut off to bound the work:
 from __future__ import annotations
 
 from collections.abc import Iterator
-
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,27 @@ from candlelake.workspace import ship_package
 WORDS_PER_SHINGLE = 5
 SIMILAR_PERCENT = 85
 SKETCH_SIZE = 64
-#: Retained values that two sketches share when their documents are linked. Of 64, 54 are expected;
-#: fewer than 34 has a chance below one in a billion.
-SURELY_SHARED = 34
-#: Links whose estimate is this far below the bound are as unlikely.
-ESTIMATE_MARGIN = 0.27
+#: The chance that a link's sketches share fewer values than the candidate stage asks for stays below this.
+MISS_CHANCE = 1e-9
 BLOCK_NODES, BLOCK_SHINGLES = 1000, 400_000
 
 
+def surely_shared(similar_percent: int) -> int:
+    """Retained values that two full sketches share when their documents are linked.
+
+    They share the fewest when one document holds all shingles of the other: then each value of the
+    larger one's sketch is shared with a chance of the similarity.
+    """
+    chance, below = similar_percent / 100, 0.0
+    for shared in range(SKETCH_SIZE + 1):
+        below += comb(SKETCH_SIZE, shared) * chance**shared * (1 - chance) ** (SKETCH_SIZE - shared)
+        if below >= MISS_CHANCE:
+            break
+    if not shared:
+        raise ValueError(f"sketches of {SKETCH_SIZE} values cannot find all pairs of {similar_percent} percent similarity")
+    return shared
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text, letters A-Z taken as a-z."""
     words = Words.of(texts)
@@ -84,13 +97,14 @@ def describe(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>")
 
 
-def listings(nodes: DataFrame) -> DataFrame:
+def listings(nodes: DataFrame, similar_percent: int) -> DataFrame:
     """(value, node, n_shingles): each node under the rarest of its retained values."""
     retained = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     common = retained.groupBy("value").agg(F.count("*").alias("nodes")).where("nodes > 1")
     size = F.least(F.col("n_shingles"), F.lit(SKETCH_SIZE))
-    exact = F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100)
-    shared = F.when(F.col("n_shingles") <= SKETCH_SIZE * SIMILAR_PERCENT // 100, exact).otherwise(SURELY_SHARED)
+    exact = F.ceil(F.col("n_shingles") * similar_percent / 100)
+    whole = F.col("n_shingles") <= SKETCH_SIZE * similar_percent // 100
+    shared = F.when(whole, exact).otherwise(surely_shared(similar_percent))
     ranked = retained.join(common, "value").groupBy("node", "n_shingles")
     ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("values"))
     #: Values that no other node has come first in the order; what is left of the listed ones is taken here.
@@ -127,9 +141,9 @@ def estimates(sketches: list[np.ndarray]) -> np.ndarray:
     return shared / (within + within.T - shared)
 
 
-def spanning_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similar_percent: int) -> list[tuple[int, int]]:
     """For every node linked to others of the batch, itself and the least node it is connected with."""
-    likely = estimates([s[:SKETCH_SIZE] for s in sets]) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN
+    likely = estimates([s[:SKETCH_SIZE] for s in sets]) >= surely_shared(similar_percent) / SKETCH_SIZE
     np.fill_diagonal(likely, False)
     checked = np.flatnonzero(likely.any(axis=1))
     if not len(checked):
@@ -137,7 +151,7 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
     nodes, sets = nodes[checked], [sets[i] for i in checked]
     sizes = np.array([len(s) for s in sets], np.int64)
     shared = shared_counts(sets).astype(np.int64)
-    linked = 100 * shared >= SIMILAR_PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    linked = 100 * shared >= similar_percent * (sizes[:, None] + sizes[None, :] - shared)
     np.fill_diagonal(linked, True)
     least = nodes
     while True:
@@ -147,9 +161,9 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
         least = lower
 
 
-def find_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def find_links(documents: DataFrame, nodes: DataFrame, similar_percent: int) -> DataFrame:
     """Edges (a, b) that connect exactly the nodes that similar pairs connect."""
-    lists = stored(listings(nodes), "near-lists")
+    lists = stored(listings(nodes, similar_percent), "near-lists")
     sizes = lists.groupBy("value").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("shingles"))
     parts = F.greatest(F.ceil(F.col("nodes") / BLOCK_NODES), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     sizes = sizes.where("nodes > 1").select("value", "nodes", parts.alias("parts"))
@@ -183,7 +197,7 @@ def find_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         ids, first = np.unique(group.column("node").to_numpy(), return_index=True)
         column = group.column("shingles").combine_chunks()
-        links = spanning_links(ids, [column[i].values.to_numpy() for i in first.tolist()])
+        links = spanning_links(ids, [column[i].values.to_numpy() for i in first.tolist()], similar_percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return tasks.join(stored(sets, "near-sets"), "block").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
@@ -217,9 +231,10 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the least doc_id reachable over
-    links, its own included) and `kept` for the document with that id.
+    links, its own included) and `kept` for the document with that id. Two documents are linked when
+    they have at least `similar_percent` of their united shingles in common.
 
     Texts without words have no shingles and no links. Rows that share a doc_id count as one
     document. Rows without a doc_id cannot be named by others: they link nothing, their component
@@ -234,7 +249,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "near-nodes",
     )
-    roots = connected(find_links(documents, nodes))
+    roots = connected(find_links(documents, nodes, similar_percent))
     grouped = nodes.join(roots, "node", "left").select("set_a", "set_b", F.coalesce("root", "node").alias("component"))
     named = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), "doc_id"))
     found = described.drop("sketch").join(grouped, ["set_a", "set_b"], "left").withColumn("component_id", named)
@@ -243,9 +258,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents without near-duplicates of a kept one, all columns unchanged. Of rows that
     share a doc_id one stays; rows without an id all stay."""
-    kept = near_duplicates(documents).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    kept = near_duplicates(documents, similar_percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     named = documents.join(kept, "doc_id", "left_semi").select(documents.columns)
     return named.dropDuplicates(["doc_id"]).union(documents.where("doc_id IS NULL"))

@@ -18,6 +18,9 @@ from candlelake.llm.quality import keep_good
 from candlelake.llm.secrets import redact_secrets
 from candlelake.workspace import fresh_dir
 
+#: Documents count as copies from this similarity on: texts that differ in a few words teach nothing new.
+NEAR_COPY_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
@@ -26,7 +29,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return keep_one_of_each(docs)
+    return keep_one_of_each(docs, NEAR_COPY_PERCENT)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
