@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,6 @@ from candlelake.llm.stored import stored
 from candlelake.llm.words import sliced
 from candlelake.workspace import ship_package
 
-#: Labelled texts that the letter statistics are fitted on, and the characters read of each.
-LABELLED_ROWS, LABELLED_CHARS = 4000, 5000
 BUCKETS = 1 << 15
 #: Neighbouring letter groups are not independent: longer texts count as this many groups.
 EFFECTIVE_GROUPS = 60
@@ -37,25 +36,26 @@ def letter_groups(text: str) -> np.ndarray:
 
 
 def fit_letters(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each the logarithm of every bucket's share, from rows (text, lang)."""
+    """Languages, and for each the logarithm of every bucket's share, from all rows (text, lang)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in sliced(batches):
+            groups: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                totals[lang] += np.bincount(letter_groups(text), minlength=BUCKETS)
-        yield pa.RecordBatch.from_pydict(
-            {"lang": pa.array(totals, pa.string()), "counts": pa.array([t.tobytes() for t in totals.values()], pa.binary())}
-        )
-
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").limit(LABELLED_ROWS)
-    rows = rows.select(F.substring("text", 1, LABELLED_CHARS).alias("text"), "lang").coalesce(4)
-    sums: dict[str, np.ndarray] = {}
-    for row in rows.mapInArrow(count, "lang string, counts binary").collect():
-        sums[row.lang] = sums.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
-    languages = sorted(sums)
-    counts = np.array([sums[lang] for lang in languages]).reshape(len(languages), BUCKETS) + 0.5
+                groups.setdefault(lang, []).append(letter_groups(text))
+            for lang, found in groups.items():
+                totals[lang] = totals.get(lang, 0) + np.bincount(np.concatenate(found), minlength=BUCKETS)
+        for lang, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * BUCKETS, "bucket": np.arange(BUCKETS), "n": total})
+
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    counted = rows.mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    sums = counted.toArrow()
+    languages = sorted(sums.column("lang").unique().to_pylist())
+    counts = np.full((len(languages), BUCKETS), 0.5)
+    place = pc.index_in(sums.column("lang"), pa.array(languages, pa.string())).to_numpy()
+    counts[place, sums.column("bucket").to_numpy()] += sums.column("n").to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -84,7 +84,8 @@ def read_pages(pages: DataFrame, languages: list[str], shares: np.ndarray) -> Da
 def identify_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """One row per page: page_id, url, host, declared, `lang` and its probability `confidence`.
 
-    `labelled` has example texts (text, lang). Missing evidence (no text, no declaration, no host)
+    `labelled` has example texts (text, lang); all are read, so every language among them can be an
+    answer. Missing evidence (no text, no declaration, no host)
     says nothing either way; a page with none gets the commonest language. Without any labelled
     text, `lang` is NULL. Of equally likely languages the first by name is taken.
     """
