@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame
 from candlelake.llm.words import sliced
 from candlelake.workspace import ship_package
 
-UNSEEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button"}
+UNSEEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that can stand in a head. Any other, and any text, begins the body, whose tag may be left out.
+IN_HEAD = {
+    "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title",
+}
 #: Elements that end an open element of the same kind which was never closed.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CLOSES_PARAGRAPH = {
@@ -88,7 +92,13 @@ class BlockReader(HTMLParser):
             self.unseen -= tag in UNSEEN
         del self.open[upto or 0 :]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close(upto=len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in VOID:
             self.parts.append(" ")
             return
@@ -96,8 +106,6 @@ class BlockReader(HTMLParser):
             self.in_link = 1 if tag == "a" else self.in_link
             return
         self.end_block()
-        if tag == "body" and self.open and self.open[-1][0] == "head":
-            self.close(upto=len(self.open) - 1)
         ends = SELF_CLOSING.get(tag, {"p"} if tag in CLOSES_PARAGRAPH else ())
         while self.open and self.open[-1][0] in ends:
             self.close(upto=len(self.open) - 1)
@@ -114,6 +122,8 @@ class BlockReader(HTMLParser):
             self.close(upto=at)
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and data.strip():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             self.linked += self.in_link * len(data)
