@@ -1,11 +1,10 @@
-"""Remove passages that repeat across documents, by relative Lempel-Ziv parsing.
-
-Every document is parsed against all earlier text. The text is indexed in blocks whose ends depend
-on the words alone, so a copied passage falls into the same blocks wherever it stands. Parsing
-takes every block that an earlier document has as a whole, which joins into factors as long as the
-copy goes on. A factor need not begin or end with a block: where a block is new but shares its
-anchor with another, its windows of twenty words are looked up one by one. What the factors cover
-is removed; a factor has at least twenty words.
+"""Remove passages that repeat across documents, by looking up hashes of blocks and windows.
+
+Every document is compared with all earlier text. The text is indexed in blocks whose ends depend
+on the words alone, so a copied passage falls into the same blocks wherever it stands.
+Every block that an earlier document has is taken as a whole. A copy need not begin or end with a
+block: where a block is new but shares its anchor with another, its windows of twenty words are
+looked up one by one. What these blocks and windows cover is removed, at least twenty words each.
 
 Documents are ordered by doc_id. A window counts as repeated if its words also start earlier,
 judged on the unchanged texts.
