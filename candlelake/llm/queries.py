@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import archives, encoding, extract, language, mixing, neardup, passages, quality, secrets, sketches
+from candlelake.llm import (
+    archives, divergence, encoding, extract, language, mixing, neardup, passages, quality, resampling, secrets, sketches, token_files,
+)
 from candlelake.queries.tables import table
 from candlelake.workspace import fresh_dir
 
@@ -82,3 +84,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page, with letter statistics fitted on the documents' labels."""
     return language.identify_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How every source's terms depart from its language's and from each other source's."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text written to files of equally long token sequences, and the documents read back from them."""
+    target = fresh_dir(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_token_files(table(spark, folder, "documents"), vocabulary, target)
+    return token_files.read_documents(files, target)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents drawn for their likeness to the benchmark texts, with all scores."""
+    return resampling.draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

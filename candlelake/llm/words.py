@@ -21,6 +21,12 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+def folding_table(kept: str) -> bytes:
+    """For ``bytes.translate``: A-Z become a-z, and ASCII characters not in `kept` become spaces."""
+    folded = (chr(code).lower() for code in range(128))
+    return bytes(ord(letter) if letter in kept else 32 for letter in folded) + bytes(range(128, 256))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` applied to a value that is computed once, however often `body` names it."""
     return F.element_at(F.transform(F.array(value), lambda x: body(x)), 1)
