@@ -8,7 +8,7 @@ reading or copying anything else. Only a file's last sequence is padded.
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from candlelake.llm.archives import opened
+from candlelake.llm.encoding import byte_letters
 from candlelake.llm.words import sliced
 from candlelake.workspace import fresh_dir, ship_package
 
@@ -33,6 +35,38 @@ END_ID = 0
 PARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("tokens", pa.int32()), ("ends", pa.bool_())]))
 
 
+#: How byte-level vocabularies cut texts before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteTokenizer:
+    """Token ids of a byte-level vocabulary, as the tokenizers library gives them.
+
+    The library spends most of its time on keeping track of positions, so another one with the same
+    merges does the work. Only a text with over a million white-space characters in a row, where that
+    one gives up, goes to the library itself.
+    """
+
+    def __init__(self, description: str) -> None:
+        parsed = json.loads(description)
+        vocabulary, special = parsed["model"]["vocab"], {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in parsed["model"]["merges"]]
+        if parsed["pre_tokenizer"]["type"] != "ByteLevel" or parsed["normalizer"] or made != sorted(made):
+            raise ValueError("expected a byte-level vocabulary whose ids are in the order of its merges")
+        codes = {letter: code for code, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(codes.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        self.fast = Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self.library = Tokenizer.from_str(description)
+        self.library.no_truncation()
+        self.library.no_padding()
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.library.encode(text, add_special_tokens=False).ids
+
+
 class SequenceFile:
     """Random access to the sequences of an open file, as views of its memory where it is mapped."""
 
@@ -44,18 +78,21 @@ class SequenceFile:
     def __len__(self) -> int:
         return max(self.batches - 1, 0) * SEQUENCES_PER_BATCH + self.last
 
-    def batch(self, number: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Token ids and masks of a record batch, one row per sequence, and the parts of documents."""
-        read = self.reader.get_batch(number)
-        table = lambda name: read.column(name).flatten().to_numpy().reshape(len(read), -1)
-        return table("ids"), table("mask"), read.column("documents")
-
-    def __getitem__(self, index: int) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of a sequence, and 1 for each that is text, 0 for padding."""
+    def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Token ids of a sequence, and whether each is text rather than padding."""
         if not 0 <= index < len(self):
             raise IndexError(index)
-        ids, mask, _ = self.batch(index // SEQUENCES_PER_BATCH)
-        return ids[index % SEQUENCES_PER_BATCH], mask[index % SEQUENCES_PER_BATCH]
+        batch, row = self.reader.get_batch(index // SEQUENCES_PER_BATCH), index % SEQUENCES_PER_BATCH
+        return batch.column("ids")[row].values.to_numpy(), batch.column("mask")[row].values
+
+    def documents(self) -> Iterator[tuple[int | None, np.ndarray, bool]]:
+        """The parts of documents in order: doc_id, token ids, and whether the document ends there."""
+        for number in range(self.batches):
+            batch = self.reader.get_batch(number)
+            ids, at = batch.column("ids").flatten().to_numpy(), 0
+            for part in batch.column("documents").flatten().to_pylist():
+                yield part["doc_id"], ids[at : at + part["tokens"]], part["ends"]
+                at += part["tokens"]
 
 
 class SequenceWriter:
@@ -63,7 +100,7 @@ class SequenceWriter:
 
     def __init__(self, sink: pa.NativeFile, id_type: pa.DataType, length: int) -> None:
         self.length, self.id_type = length, id_type
-        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", PARTS)])
+        self.schema = pa.schema([("ids", pa.list_(id_type, length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", PARTS)])
         self.writer = pa.ipc.new_file(sink, self.schema)
         self.ids = np.zeros((SEQUENCES_PER_BATCH, length), id_type.to_pandas_dtype())
         self.parts: list[list[dict]] = [[]]
@@ -90,8 +127,8 @@ class SequenceWriter:
 
     def write(self) -> None:
         count = len(self.parts)
-        mask = np.ones((count, self.length), np.uint8)
-        mask[-1, self.used :] = 0
+        mask = np.ones((count, self.length), bool)
+        mask[-1, self.used :] = False
         self.ids[count - 1, self.used :] = 0
         columns = [
             pa.FixedSizeListArray.from_arrays(pa.array(self.ids[:count].ravel(), self.id_type), self.length),
@@ -127,11 +164,7 @@ def write_token_files(
     sent = spark.sparkContext.broadcast(description)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        #: Spark runs a task for each core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(sent.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = ByteTokenizer(sent.value)
         store, root = opened(folder)
         store.create_dir(root, recursive=True)
         place, name, sink, writer = TaskContext.get().partitionId() << 33, "", None, None
@@ -144,14 +177,12 @@ def write_token_files(
             )
 
         for batch in sliced(batches):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoded):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 if writer is None:
                     name = f"{uuid.uuid4().hex}.arrow"
                     sink = store.open_output_stream(f"{root}/{name}", compression=None)
                     writer = SequenceWriter(sink, id_type, sequence_tokens)
-                writer.add(doc_id, np.array([*found.ids, END_ID], np.uint32))
+                writer.add(doc_id, np.array([*tokenizer.encode(text or ""), END_ID], np.uint32))
                 if writer.total >= file_tokens:
                     yield listed()
                     writer, place = None, place + 1
@@ -175,20 +206,15 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = opened(folder)
         for batch in batches:
-            for name, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
-                with store.open_input_file(f"{root}/{name}") as source:
-                    file, size, checksum = SequenceFile(source), 0, 0
-                    for number in range(file.batches):
-                        ids, mask, documents = file.batch(number)
-                        ids, at, rows = ids[mask == 1].astype("<u4"), 0, []
-                        for part in documents.flatten().to_pylist():
-                            size, checksum = size + part["tokens"], zlib.crc32(ids[at : at + part["tokens"]], checksum)
-                            at += part["tokens"]
-                            if part["ends"]:
-                                rows.append((part["doc_id"], start, size, checksum))
-                                start, size, checksum = start + size, 0, 0
-                        columns = zip(*rows) if rows else [()] * 4
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
+                with store.open_input_file(f"{root}/{path}") as source:
+                    rows, size, checksum = [], 0, 0
+                    for doc_id, ids, ends in SequenceFile(source).documents():
+                        size, checksum = size + len(ids), zlib.crc32(ids.astype("<u4"), checksum)
+                        if ends:
+                            rows.append((doc_id, start, size, checksum))
+                            start, size, checksum = start + size, 0, 0
+                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
     names = ["doc_id", "start", "n_tokens", "ids_crc32"]
     #: A stated number, since the list of paths is so short that Spark would read them all in one task.

@@ -68,6 +68,12 @@ def test_token_files_hold_every_text_in_order(docs, spark, file_tokens):
     assert files.agg(F.sum("tokens")).first()[0] == start and (files.count() > 20) == (file_tokens == 100)
 
 
+def test_byte_tokenizer_equals_the_library():
+    tokenizer, library = token_files.ByteTokenizer(Path(VOCABULARY).read_text()), Tokenizer.from_file(VOCABULARY)
+    for text in ["", "don't  stop\n\n now\t", "<|endoftext|>x", "Über 12½ \x1c\x85 \u3000日本語 🙂", "ab" * 9000, " " * 1_200_000 + "x"]:
+        assert tokenizer.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_are_views_of_the_mapped_file(tmp_path):
     path, count = str(tmp_path / "tokens.arrow"), token_files.SEQUENCES_PER_BATCH * 2 + 3
     with pa.OSFile(path, "wb") as sink:
@@ -77,7 +83,7 @@ def test_sequences_are_views_of_the_mapped_file(tmp_path):
     file = token_files.SequenceFile(pa.memory_map(path))
     ids, mask = file[count - 1]
     assert len(file) == count and ids.tolist() == [8 * count - 8, 8 * count - 7, 8 * count - 6, 0, 0, 0, 0, 0]
-    assert mask.tolist() == [1, 1, 1, 0, 0, 0, 0, 0] and not ids.flags.owndata
+    assert mask.to_pylist() == [True] * 3 + [False] * 5 and not ids.flags.owndata
     assert file[token_files.SEQUENCES_PER_BATCH][0][0] == 8 * token_files.SEQUENCES_PER_BATCH
     with pytest.raises(IndexError):
         file[count]
