@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.lineage import is_json_file, path_interval, path_ticker
-from candlelake.operators import analytics, backtest, charts, clean, completeness, indicators, peers, quality
+from candlelake.operators import analytics, backtest, charts, clean, completeness, indicators, patterns, peers, quality, trends
 from candlelake.operators.ingest import normalize_tickers
 from candlelake.plans import refresh
 from candlelake.queries.tables import gold, raw_candles, silver, table
@@ -243,3 +243,14 @@ def nearest_shares(spark: SparkSession, folder: str, k: int = 10, min_days: int
     """The shares whose daily returns move most like each share's own."""
     changes = pct_change(spark, folder).filter(F.col("interval") == DAILY)
     return peers.nearest_shares(changes, k, min_days)
+
+
+def macd(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential averages and MACD lines of every bar."""
+    return trends.macd(bronze_to_silver(spark, folder))
+
+
+def similar_price_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of daily prices most like each share's last 20 days."""
+    daily = bronze_to_silver(spark, folder).filter(F.col("interval") == DAILY)
+    return patterns.similar_patterns(daily.select("ticker", "ts", "close"))

@@ -748,7 +748,26 @@ ranked AS (
 SELECT ticker, peer, rank, correlation, days FROM ranked WHERE rank <= 10
 """
 
+MACD_SQL = f"""
+WITH RECURSIVE {SILVER_CTE},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY ticker, "interval" ORDER BY ts) AS n FROM silver),
+averages AS (
+    SELECT ticker, "interval", n, close AS ema_12, close AS ema_26, 0.0::DOUBLE AS signal FROM numbered WHERE n = 1
+    UNION ALL
+    SELECT ticker, "interval", n, ema_12, ema_26, signal + (ema_12 - ema_26 - signal) / 5
+    FROM (
+        SELECT b.ticker, b."interval", b.n, ema_12 + (close - ema_12) * 2 / 13 AS ema_12,
+               ema_26 + (close - ema_26) * 2 / 27 AS ema_26, signal
+        FROM averages a JOIN numbered b ON b.ticker = a.ticker AND b."interval" = a."interval" AND b.n = a.n + 1
+    )
+)
+SELECT ticker, "interval", ts, close, ema_12, ema_26, round(ema_12 - ema_26, 6) AS macd, round(signal, 6) AS signal,
+       round(ema_12 - ema_26 - signal, 6) AS histogram
+FROM numbered JOIN averages USING (ticker, "interval", n)
+"""
+
 QUERIES = {
+    "macd": MACD_SQL,
     "backtest_price_vs_sma": TRADES_ABOVE_SMA_SQL,
     "bar_revisions": BAR_REVISIONS_SQL,
     "build_chart_intervals": CHART_INTERVALS_SQL,

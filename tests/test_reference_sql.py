@@ -7,6 +7,7 @@ from conftest import duck_over
 from helpers import assert_same_rows
 
 JOBS = {
+    "macd": candles.macd,
     "backtest_price_vs_sma": candles.trades_above_sma,
     "bar_revisions": candles.bar_revisions,
     "build_chart_intervals": candles.chart_intervals,
