@@ -98,7 +98,9 @@ def identify_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     read = read_pages(pages, languages, shares).withColumn("host", host)
     read = read.withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
     read = read.withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1))
-    read = stored(read.withColumn("vote", F.array_position("likelihood", F.array_max("likelihood"))), "page-evidence")
+    #: Pages without text have likelihoods of 0 and no vote.
+    vote = F.when(F.array_min("likelihood") < 0, F.array_position("likelihood", F.array_max("likelihood")))
+    read = stored(read.withColumn("vote", vote), "page-evidence")
     names, places = F.array(*map(F.lit, languages)), range(1, len(languages) + 1)
 
     def counts(*by: str) -> DataFrame:

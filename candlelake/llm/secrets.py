@@ -136,9 +136,18 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    #: Up to its end line whatever stands between; without one, its header lines and the lines of the key.
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:(?!-----)[\s\S])*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|(?:\s*[A-Za-z-]+: [^\n]*)*(?:\s*[A-Za-z0-9+/=]{16,})*)",
+    ),
     SecretRule("bearer", r"authorization:\x20*bearer\x20+[A-Za-z0-9._~+/=-]{16,}", any_case=True),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("code_host_token", r"gh[opsur]_[A-Za-z0-9]{20,}"),
+    SecretRule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("cloud_key", r"AIza[A-Za-z0-9_-]{30,}"),
+    SecretRule("payment_key", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
     SecretRule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]+:[^\s:/@]{3,}@"),
 )
 RULES = BASE_RULES + MORE_RULES
