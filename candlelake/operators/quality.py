@@ -13,13 +13,12 @@ from candlelake.schemas import CANDLE_KEY
 REJECT_REASONS = ["not_json", "bad_path", "bad_time", "no_close", "duplicate", "kept"]
 
 
-def check_gold_keys(df: DataFrame, keep_valid: bool = False) -> DataFrame:
+def check_gold_keys(df: DataFrame) -> DataFrame:
     """Rows breaking Gold's key rules: a NULL key part, or a key that appears more than once.
 
     One row per violating (ticker, interval, ts) group, NULLs grouping together, with the
     group's row count and ``problem`` (``null_key`` or ``repeated``). An aggregate with a
     map-side partial count, so a heavily repeated key costs one row per task in the shuffle.
-    With ``keep_valid`` every group is returned, valid ones with a NULL ``problem``.
     """
     null_key = F.col("ticker").isNull() | F.col("interval").isNull() | F.col("ts").isNull()
     grouped = (
@@ -30,7 +29,7 @@ def check_gold_keys(df: DataFrame, keep_valid: bool = False) -> DataFrame:
             F.when(null_key, F.lit("null_key")).when(F.col("rows") > 1, F.lit("repeated")),
         )
     )
-    return grouped if keep_valid else grouped.filter(F.col("problem").isNotNull())
+    return grouped.filter(F.col("problem").isNotNull())
 
 
 def bronze_reject_report(bronze: DataFrame, path_column: str = "file_path") -> DataFrame:

@@ -18,6 +18,7 @@ from candlelake.functions.lineage import NAMED_LAYOUT_PATTERN, is_json_file
 from candlelake.functions.tickers import is_index
 from candlelake.operators import ingest
 from candlelake.plans.refresh import DEFAULT_LOADED_AT, bronze_to_silver, silver_to_gold
+from candlelake.sinks.gold import clean_up_gold
 from candlelake.schemas import BRONZE_FIELDS, CHUNK_KEY
 from candlelake.sinks.bronze import write_bronze_json
 from candlelake.sources.exchange import Transport, fetch_paged_pages
@@ -304,14 +305,16 @@ def complete_open_chunks(
 
     Returns the outcome of each. Refetched chunks land as new files beside the earlier ones, which
     also stay when a fetch fails; Silver and Gold are replaced only for tickers with a refetched
-    chunk. The recorded pages are deleted at the end.
+    chunk. The recorded pages, and Gold versions that this run wrote and replaced, are deleted at the end.
     """
     spark = objects.sparkSession
     early = ingest.refresh_open_chunks(objects).withColumn("is_index", is_index(F.col("ticker")))
     folder = lake.new_pages_folder()
     try:
         pages = fetch_pending(early, objects, transport, folder, concurrency, refresh_open=True, **pacing)
-        return _run(spark, early, objects, pages, lake, loaded_at, refresh_open=True, only_landed=True)
+        report = _run(spark, early, objects, pages, lake, loaded_at, refresh_open=True, only_landed=True)
+        clean_up_gold(spark, lake.gold_root)
+        return report
     finally:
         remove_own(spark, folder)
 

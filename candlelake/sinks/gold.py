@@ -1,41 +1,35 @@
-"""Gold storage on Parquet, published as versions that readers switch to at once.
+"""Gold storage on Parquet, published as whole versions that readers switch to at once.
 
-Plain Parquet has no transactions, so Gold is kept as:
+Spark writes every version in full into a folder of its own, partitioned by ticker. A numbered file
+then names that folder, and readers open the folder that the file with the highest number names: they
+see the old table or the new one, never a mix. The file is created only if there is none with its
+number, so of two publishes that began from the same version one fails and removes its folder.
 
-- ``data/v=<publish>/ticker=<T>/``: the rows a publish wrote, partitioned by ticker, never changed;
-- ``_manifests/seq=<publish>/``: which ``data`` folder holds each ticker (one small row per ticker);
-- ``_versions/<n>``: the committed versions, each a file that names its publish.
-
-A publish works in folders named by an id of its own, checks the new rows' keys, and only then
-puts its version file in place; readers open the newest version, so they see either the old
-table or the new one, never a mix. A version file is never replaced: of two publishes that began
-from the same version one commits, and the other fails and removes its own folders. What a killed
-publish leaves behind is in nobody's way.
-
-Replacing some tickers writes only those tickers' rows; the manifest points every other ticker
-at the folder it already lives in, so a targeted publish costs the size of its new rows, not
-the size of Gold.
+Replacing some tickers copies the rows of all others. Gold is bounded by tickers and calendar, so
+jobs that touch many tickers should publish them together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.times import whole_seconds
-from candlelake.operators.quality import check_gold_keys
+from candlelake.operators.indicators import series_window
 from candlelake.schemas import CANDLE_KEY, GOLD_COLUMNS, GOLD_SCHEMA, METRIC_COLUMNS
 from candlelake.workspace import remove_own
 
-VERSION_LOG = "_versions"
-MANIFESTS = "_manifests"
-DATA = "data"
-MANIFEST_SCHEMA = "ticker string, folder string, publish string"
+VERSIONS, NAMES = "versions", "names"
+BAD_KEYS = "rows to publish have NULL or repeated keys"
+#: Version folders that this run has written, by Gold's root. Only these may it ever remove.
+_written: dict[str, list[str]] = {}
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
@@ -59,115 +53,115 @@ class GoldKeyError(ValueError):
     """Raised when rows about to be published break Gold's key rules."""
 
 
+def _names(spark: SparkSession, root: str) -> tuple:
+    """The folder of the numbered files that name versions, and its file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{NAMES}")
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _numbers(spark: SparkSession, root: str) -> list[int]:
+    folder, store = _names(spark, root)
+    names = [file.getPath().getName() for file in store.listStatus(folder)] if store.exists(folder) else []
+    return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest committed version, or None for an absent Gold."""
-    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{VERSION_LOG}")
-    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(log)] if fs.exists(log) else []
-    return max((int(name) for name in names if name.isdigit()), default=None)
-
-
-def _commit(spark: SparkSession, root: str, version: int, publish: str) -> None:
-    """Put the version file in place, complete from the start, unless there is one already."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    log = path(f"{root}/{VERSION_LOG}")
-    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(log)
-    draft, final = path(log, f".{publish}"), path(log, str(version))
-    out = fs.create(draft)
-    out.write(bytearray(publish.encode()))
-    out.close()
-    if fs.exists(final) or not fs.rename(draft, final):
-        fs.delete(draft, False)
-        raise RuntimeError(f"another publish committed Gold version {version} first; publish again")
-
-
-def _manifest(spark: SparkSession, root: str, version: int | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    publish = spark.read.text(f"{root}/{VERSION_LOG}/{version}").first()[0]
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFESTS}/seq={publish}")
+    """The highest number of a version so far, or None for an absent Gold."""
+    return next(iter(_numbers(spark, root)), None)
 
 
-def read_gold(spark: SparkSession, root: str, tickers: Iterable[str] | None = None) -> DataFrame:
-    """The published Gold table; an absent Gold reads as an empty table.
+def named_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """Folders of the published versions, newest first. A number whose publish died before it named a
+    folder is passed over."""
+    folder, store = _names(spark, root)
+    jvm = spark.sparkContext._jvm
+    for number in _numbers(spark, root):
+        file = store.open(jvm.org.apache.hadoop.fs.Path(folder, str(number)))
+        name = jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        file.close()
+        if name:
+            yield name
 
-    The manifest (one row per ticker) is read on the driver to list the ticker folders of the
-    current version; with ``tickers`` only those folders are read at all.
-    """
-    manifest = _manifest(spark, root, current_version(spark, root))
-    if tickers is not None:
-        manifest = manifest.filter(F.col("ticker").isin(sorted(set(tickers))))
-    paths = [f"{root}/{DATA}/v={r.publish}/{r.folder}" for r in manifest.collect()]
-    if not paths:
+
+def read_gold(spark: SparkSession, root: str, tickers: Iterable[str] | None = None) -> DataFrame:
+    """The published Gold table, or only some tickers' partitions; an absent Gold reads as an empty table."""
+    name = next(named_versions(spark, root), None)
+    if name is None:
         return spark.createDataFrame([], GOLD_SCHEMA)
-    return (
-        spark.read.option("basePath", f"{root}/{DATA}")
-        .schema(GOLD_SCHEMA)
-        .parquet(*paths)
-        .select(*GOLD_COLUMNS)
-    )
+    rows = spark.read.schema(GOLD_SCHEMA).parquet(f"{root}/{VERSIONS}/version={name}").select(*GOLD_COLUMNS)
+    return rows if tickers is None else rows.filter(F.col("ticker").isin(sorted(set(tickers))))
 
 
-def _written_tickers(spark: SparkSession, path: str, publish: str) -> DataFrame:
-    """Ticker folders a write created, listed from the file system (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.listStatus(folder) if fs.exists(folder) else []
-    names = [s.getPath().getName() for s in statuses if s.isDirectory()]
-    rows = [(unquote(n[len("ticker="):]), n, publish) for n in names if n.startswith("ticker=")]
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+def write_version(rows: DataFrame, root: str) -> str:
+    """Write a whole Gold table that readers do not see yet; returns the name of its folder."""
+    name = uuid.uuid4().hex
+    _written.setdefault(root, []).append(name)
+    ordered = rows.select(*GOLD_COLUMNS).hint("rebalance", "ticker").sortWithinPartitions("ticker", "interval", "ts")
+    ordered.write.partitionBy("ticker").parquet(f"{root}/{VERSIONS}/version={name}")
+    return name
 
 
-def key_summary(rows: DataFrame) -> tuple[int, int]:
-    """Row count and number of key violations, in one aggregation job."""
-    per_key = check_gold_keys(rows.select(*CANDLE_KEY), keep_valid=True)
-    stats = per_key.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.count_if(F.col("problem").isNotNull()).alias("violations"),
-    ).first()
-    return int(stats["rows"]), int(stats["violations"])
+def name_version(spark: SparkSession, root: str, number: int, name: str) -> None:
+    """Let readers see a version, unless another one has the number already."""
+    folder, store = _names(spark, root)
+    try:
+        file = store.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, str(number)), False)
+    except Py4JJavaError as error:
+        raise RuntimeError(f"another publish made Gold version {number} first; publish again") from error
+    file.write(bytearray(name.encode()))
+    file.close()
 
 
-def _publish(new_gold: DataFrame, root: str, kept: Column | None) -> int | None:
-    """Write ``new_gold`` as a new version that keeps the old tickers matching ``kept``.
+def clean_up_gold(spark: SparkSession, root: str, keep: int = 1) -> int:
+    """Remove version folders that no reader can reach; returns how many there were.
 
-    ``kept=None`` is a full refresh: an empty input then publishes nothing.
+    Removes only what this run has written: versions replaced since, except the newest ``keep``, and
+    those of publishes that failed before readers could see them. Not for use while another thread
+    of the run publishes to the same Gold.
     """
+    kept = set(islice(named_versions(spark, root), keep))
+    removed = [name for name in _written.get(root, []) if name not in kept]
+    for name in removed:
+        remove_own(spark, f"{root}/{VERSIONS}/version={name}")
+        _written[root].remove(name)
+    return len(removed)
+
+
+def with_checked_keys(rows: DataFrame) -> DataFrame:
+    """The rows, which fail to be written when a key has a NULL or repeats.
+
+    A repeated key is the neighbour in its series, and indicators leave rows partitioned by series,
+    so the check needs no pass of its own.
+    """
+    missing = F.greatest(*[F.col(part).isNull().cast("int") for part in CANDLE_KEY]) == 1
+    repeated = F.coalesce(F.lag("ts").over(series_window()) == F.col("ts"), F.lit(False))
+    checked = rows.select(*GOLD_COLUMNS).withColumn("bad_key", missing | repeated)
+    ticker = F.when(F.col("bad_key"), F.raise_error(F.lit(BAD_KEYS))).otherwise(F.col("ticker"))
+    return checked.withColumn("ticker", ticker).select(*GOLD_COLUMNS)
+
+
+def _publish(new_gold: DataFrame, root: str, kept: DataFrame | None) -> int | None:
+    """Publish ``new_gold`` and the old rows ``kept``; without any to keep, an empty table is not published."""
     spark = new_gold.sparkSession
-    previous = current_version(spark, root)
-    version = (previous or 0) + 1
-    publish = uuid.uuid4().hex
-    data = f"{root}/{DATA}/v={publish}"
-    manifest_path = f"{root}/{MANIFESTS}/seq={publish}"
+    number = (current_version(spark, root) or 0) + 1
+    rows = with_checked_keys(new_gold)
     try:
-        (
-            new_gold.select(*GOLD_COLUMNS)
-            .hint("rebalance", "ticker")
-            .sortWithinPartitions("ticker", "interval", "ts")
-            .write.mode("errorifexists")
-            .partitionBy("ticker")
-            .parquet(data)
-        )
-        rows, violations = key_summary(spark.read.schema(GOLD_SCHEMA).parquet(data))
-        if kept is None and rows == 0:
-            remove_own(spark, data)
+        name = write_version(rows if kept is None else kept.unionByName(rows), root)
+        if kept is None and spark.read.schema(GOLD_SCHEMA).parquet(f"{root}/{VERSIONS}/version={name}").isEmpty():
+            _forget(spark, root)
             return None
-        if violations:
-            raise GoldKeyError("rows to publish have NULL or repeated keys; Gold left unchanged")
-        written = _written_tickers(spark, data, publish)
-        carried = spark.createDataFrame([], MANIFEST_SCHEMA)
-        if kept is not None:
-            carried = _manifest(spark, root, previous).filter(kept)
-            carried = carried.join(written.select("ticker"), "ticker", "left_anti")
-        carried.unionByName(written).coalesce(1).write.mode("errorifexists").parquet(manifest_path)
-        _commit(spark, root, version, publish)
-    except BaseException:
-        remove_own(spark, manifest_path)
-        remove_own(spark, data)
+        name_version(spark, root, number, name)
+    except BaseException as error:
+        _forget(spark, root)
+        if isinstance(error, PySparkException) and BAD_KEYS in str(error):
+            raise GoldKeyError(f"{BAD_KEYS}; Gold left unchanged") from error
         raise
-    return version
+    return number
+
+
+def _forget(spark: SparkSession, root: str) -> None:
+    """Remove the version that this run wrote last."""
+    remove_own(spark, f"{root}/{VERSIONS}/version={_written[root].pop()}")
 
 
 def publish_full_refresh(new_gold: DataFrame, root: str) -> int | None:
@@ -185,11 +179,10 @@ def publish_replace_tickers(new_gold: DataFrame, root: str, tickers: Iterable[st
 
     Deletion follows the request, not the data: a requested ticker without new rows loses its
     old rows. New rows of tickers outside the request are ignored. An empty request is
-    rejected; a full refresh is :func:`publish_full_refresh`. Only the requested tickers'
-    rows are written; every other ticker keeps its existing folder.
+    rejected; a full refresh is :func:`publish_full_refresh`.
     """
     requested = sorted({t for t in tickers if t is not None})
     if not requested:
         raise ValueError("publish_replace_tickers needs at least one ticker")
     in_request = F.col("ticker").isin(requested)
-    return _publish(new_gold.filter(in_request), root, ~in_request)
+    return _publish(new_gold.filter(in_request), root, read_gold(new_gold.sparkSession, root).filter(~in_request))

@@ -37,11 +37,35 @@ def test_many_new_keys_all_arrive_with_distinct_ids(spark):
 def test_publish_ignores_what_a_killed_publish_left(spark):
     root = fresh_dir(spark, "gold-killed")
     gold.publish_full_refresh(gold_of(spark, "AAA", 1.0), root)
-    gold_of(spark, "AAA", 5.0).write.partitionBy("ticker").parquet(f"{root}/data/v=2")
+    gold.write_version(gold_of(spark, "AAA", 5.0), root)
+    folder, store = gold._names(spark, root)
+    store.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "2"), False).close()
+    assert {r.close for r in gold.read_gold(spark, root).collect()} == {1.0}
     gold.publish_replace_tickers(gold_of(spark, "AAA", 2.0), root, ["AAA"])
     assert {r.close for r in gold.read_gold(spark, root).collect()} == {2.0}
 
 
+def test_clean_up_leaves_only_what_readers_see(spark):
+    root = fresh_dir(spark, "gold-clean")
+    stored = lambda: spark.read.schema(gold.GOLD_SCHEMA).parquet(f"{root}/{gold.VERSIONS}").count()
+    gold.publish_full_refresh(gold_of(spark, "AAA", 1.0).union(gold_of(spark, "BBB", 3.0)), root)
+    gold.publish_replace_tickers(gold_of(spark, "AAA", 2.0), root, ["AAA"])
+    gold.write_version(gold_of(spark, "AAA", 9.0), root)
+    other = gold_of(spark, "AAA", 8.0)
+    other.write.partitionBy("ticker").parquet(f"{root}/{gold.VERSIONS}/version=of-another-run")
+    assert stored() == 12 and gold.clean_up_gold(spark, root) == 2 and gold.clean_up_gold(spark, root) == 0
+    assert stored() == 6 and {(r.ticker, r.close) for r in gold.read_gold(spark, root).collect()} == {("AAA", 2.0), ("BBB", 3.0)}
+
+
+def test_failed_publishes_leave_nothing(spark):
+    root = fresh_dir(spark, "gold-failed")
+    gold.publish_full_refresh(gold_of(spark, "AAA", 1.0), root)
+    with pytest.raises(gold.GoldKeyError):
+        gold.publish_replace_tickers(gold_of(spark, "AAA", 2.0).union(gold_of(spark, "AAA", 3.0)), root, ["AAA"])
+    assert gold.publish_full_refresh(gold_of(spark, "AAA", 1.0).limit(0), root) is None
+    assert spark.read.schema(gold.GOLD_SCHEMA).parquet(f"{root}/{gold.VERSIONS}").count() == 2
+
+
 def test_losing_publisher_leaves_the_winner_alone(spark, monkeypatch):
     root = fresh_dir(spark, "gold-race")
     gold.publish_full_refresh(gold_of(spark, "AAA", 1.0), root)
