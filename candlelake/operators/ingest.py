@@ -428,7 +428,5 @@ def landed_records(pages: DataFrame, chunk_key: list[str] = PAGE_CHUNK_KEY) -> D
 
 
 def land_fetched_pages(pages: DataFrame) -> DataFrame:
-    """Bronze records of the chunks that finished without error and held rows."""
-    return landed_records(pages).select(
-        "ticker", "interval", "year", "month", *BRONZE_FIELDS
-    )
+    """Bronze records of the chunks that finished without error and held rows, with the run that fetched them."""
+    return landed_records(pages).select("run_id", "ticker", "interval", "year", "month", *BRONZE_FIELDS)

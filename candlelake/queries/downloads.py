@@ -66,7 +66,9 @@ def ingest_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.land_fetched_pages(table(spark, folder, "candle_pages"))
+    """Land every finished chunk as a JSON file and read the records back; daily chunks have no month."""
+    landed = write_bronze_json(spark, folder)
+    return landed.withColumn("month", F.nullif("month", F.lit(0)))
 
 
 def write_bronze_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from candlelake.operators.analytics import feature_preset
 from candlelake.plans.refresh import silver_metrics
 from candlelake.sinks import bronze, exports
@@ -79,3 +81,18 @@ def test_landed_chunks_are_sorted_files(spark):
         assert begins == sorted(begins)
     back = bronze.read_landed_json(spark, root)
     assert back.filter("interval = '1d'").select("month").distinct().collect()[0].month == 0
+
+
+def test_each_run_lands_its_own_file(spark):
+    rows = [(run, "ABC", "1m", 2024, month, f"2024-0{month}-02 10:00:00") for run in ("a", "b", "b") for month in (1, 2)]
+    records = spark.createDataFrame(rows, "run_id string, ticker string, interval string, year int, month int, begin string")
+    for name in ["open", "close", "high", "low", "volume", "value", "end"]:
+        records = records.withColumn(name, F.lit(None).cast("string" if name == "end" else "double"))
+    root = fresh_dir(spark, "landing")
+    bronze.write_bronze_json(records, root)
+    bronze.write_bronze_json(records.limit(0), root)
+    for month in (1, 2):
+        files = glob.glob(f"{root.removeprefix('file:')}/ticker=ABC/interval=1m/year=2024/month={month}/*.json")
+        assert sorted(len(open(file).readlines()) for file in files) == [1, 2]
+    assert bronze.read_landed_json(spark, root).count() == 6
+    assert bronze.read_landed_json(spark, fresh_dir(spark, "landing")).isEmpty()
