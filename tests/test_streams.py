@@ -3,7 +3,7 @@
 import datetime as dt
 
 from candlelake.operators.runs import run_latest_state
-from candlelake.streaming import hourly, runs
+from candlelake.streaming import hourly, runs, stalls
 
 BAR_SCHEMA = "ticker string, ts timestamp_ntz, open double, high double, low double, close double, volume double, landed_at timestamp_ntz"
 TEN = dt.datetime(2024, 3, 1, 10)
@@ -47,3 +47,21 @@ def test_streamed_run_states_equal_those_of_the_whole_log(spark, tmp_path):
     whole = run_latest_state(spark.createDataFrame(rows, runs.EVENT_SCHEMA))
     found = runs.read_run_state(spark, f"{tmp_path}/state")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.select(found.columns).collect()))
+
+
+def test_stalls_show_while_runs_are_silent(spark, tmp_path):
+    at = lambda seconds: TEN + dt.timedelta(seconds=seconds)
+    landings = [
+        [(1, "a", "add", "AAA", 0, "", "PENDING", at(0)), (2, "b", "update", None, 5, None, "RUNNING", at(1)), (3, "b", "update", None, 6, None, None, at(200))],
+        [(4, "a", "update", None, 40, "", "RUNNING", at(230)), (5, "b", "add", "BBB", None, None, None, at(231))],
+        [(6, "a", "update", None, None, "", "SUCCESS", at(300)), (7, "c", "update", None, 1, "", "RUNNING", at(900))],
+    ]
+    seen = []
+    for rows in landings:
+        spark.createDataFrame(rows, runs.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        stream = spark.readStream.schema(runs.EVENT_SCHEMA).parquet(f"{tmp_path}/log")
+        stalls.watch_runs(stream, f"{tmp_path}/waits", f"{tmp_path}/checkpoint").awaitTermination()
+        seen.append(sorted(map(tuple, stalls.stalled_runs(spark, f"{tmp_path}/waits").collect())))
+    first = ("a", 1, at(0), None, 0, "PENDING")
+    assert seen[0] == [first] and seen[1] == [(*first[:3], at(230), *first[4:])]
+    assert seen[2] == [*seen[1], ("b", 5, at(231), None, None, None)]
