@@ -1,13 +1,19 @@
-"""What the lake lacks or holds in several versions: missing minutes and revised bars."""
+"""What the lake lacks or holds in several versions: missing minutes, revised bars, differences from the exchange."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.schemas import CANDLE_KEY, MINUTE
+from candlelake.functions.times import bar_time
+from candlelake.operators.clean import SURVIVOR_ORDER, usable_close
+from candlelake.operators.ingest import PAGE_CHUNK_KEY, page_records, replay_outcomes, replayed_pages
+from candlelake.schemas import CANDLE_KEY, DAILY, MINUTE, MINUTE_CODE
+from candlelake.workspace import fresh_dir, write_once
 
 DAY_MINUTES = 24 * 60
+#: What one download covers: a series and its first and last date.
+PERIOD = ["ticker", "interval", "from_date", "till_date"]
 
 
 def minute_number(ts: Column) -> Column:
@@ -123,3 +129,65 @@ def bar_revisions(landings: DataFrame) -> DataFrame:
             F.col("kept").eqNullSafe(F.col("last.bar")).alias("silver_is_latest"),
         )
     )
+
+
+def downloaded_periods(replayed: DataFrame) -> DataFrame:
+    """The latest complete download of every period, with its bounds as dates.
+
+    Downloads that failed or consumed no page are passed over, and so are periods whose bounds are
+    no dates or in the wrong order.
+    """
+    interval = F.when(F.col("interval_code") == MINUTE_CODE, F.lit(MINUTE)).otherwise(F.lit(DAILY))
+    complete = replay_outcomes(replayed).filter((F.col("outcome") != "FAILED") & F.col("latest").isNotNull())
+    return (
+        complete.withColumn("interval", interval)
+        .groupBy(*PERIOD)
+        .agg(F.max_by(F.struct("run_id", "interval_code"), "latest").alias("download"))
+        .select(
+            *PERIOD,
+            "download.*",
+            F.to_date(bar_time(F.col("from_date"))).alias("first_day"),
+            F.to_date(bar_time(F.col("till_date"))).alias("last_day"),
+        )
+        .filter(F.col("first_day") <= F.col("last_day"))
+    )
+
+
+def verify_against_exchange(silver: DataFrame, pages: DataFrame) -> DataFrame:
+    """Bars of every downloaded period that the exchange has and the lake lacks, the reverse, and those that differ.
+
+    The recorded pages are parsed once and stored. Silver bars meet the periods by month, so a
+    long series is never compared with all of its periods. Both sides then meet in one
+    aggregation by period and bar time, which also picks the exchange's bar among repeated ones.
+    """
+    spark = silver.sparkSession
+    replayed = write_once(replayed_pages(pages), fresh_dir(spark, "replayed-pages"))
+    periods = write_once(downloaded_periods(replayed), fresh_dir(spark, "downloaded-periods"))
+    inside = F.to_date("ts").between(F.col("first_day"), F.col("last_day"))
+    values = F.struct(*SURVIVOR_ORDER)
+
+    consumed = replayed.filter(F.col("page_order").isNotNull())
+    fetched = (
+        page_records(consumed.join(periods, PAGE_CHUNK_KEY), [*PERIOD, "first_day", "last_day"])
+        .withColumn("ts", bar_time(F.col("begin")))
+        .filter(inside & usable_close(F.col("close")))
+        .select(*PERIOD, "ts", values.alias("exchange"), F.lit(None).alias("lake"))
+    )
+    months = F.sequence(F.trunc("first_day", "month"), F.trunc("last_day", "month"), F.expr("INTERVAL 1 MONTH"))
+    stored = (
+        silver.withColumn("month", F.trunc("ts", "month"))
+        .join(periods.withColumn("month", F.explode(months)), ["ticker", "interval", "month"])
+        .filter(inside)
+        .select(*PERIOD, "ts", F.lit(None).alias("exchange"), values.alias("lake"))
+    )
+    bars = fetched.unionByName(stored).groupBy(*PERIOD, "ts").agg(F.max("exchange").alias("exchange"), F.max("lake").alias("lake"))
+    has_exchange, has_lake = F.col("exchange").isNotNull(), F.col("lake").isNotNull()
+    counts = {
+        "exchange_bars": has_exchange,
+        "lake_bars": has_lake,
+        "missing": has_exchange & ~has_lake,
+        "extra": has_lake & ~has_exchange,
+        "different": has_exchange & has_lake & ~F.col("exchange").eqNullSafe(F.col("lake")),
+    }
+    found = bars.groupBy(*PERIOD).agg(*[F.count_if(flag).alias(name) for name, flag in counts.items()])
+    return periods.select(*PERIOD).join(found, PERIOD, "left").fillna(0, list(counts))

@@ -8,7 +8,7 @@ over whole tables of requests, store listings and fetched pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.numbers import lenient_double
@@ -252,53 +252,40 @@ def page_json(body: Column) -> Column:
     return F.when(F.size(values) == 1, F.get(values, 0))
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Per fetched page: whether its body is JSON, whether it holds candles, and its rows.
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Fetched pages with their bodies parsed: valid JSON or not, the candles and how many rows these have.
 
     ``continues`` is true for a page after which the download asks for the next page: an OK
-    status, a ``candles`` object and a full page of rows.
+    status, a ``candles`` object and a full page of rows. The body itself is dropped.
     """
-    parsed = F.from_json("_json", PAGE_BODY_SCHEMA)
-    valid_json = F.col("_json").isNotNull()
-    data = F.col("_parsed.candles.data")
     return (
         pages.withColumn("_json", page_json(F.col("body")))
-        .withColumn("_parsed", parsed)
-        .withColumn("valid_json", valid_json)
-        .withColumn("has_candles", F.col("valid_json") & F.col("_parsed.candles").isNotNull())
-        .withColumn("data_rows", F.when(F.col("has_candles") & data.isNotNull(), F.size(data)))
+        .withColumn("valid_json", F.col("_json").isNotNull())
+        .withColumn("candles", F.from_json("_json", PAGE_BODY_SCHEMA)["candles"])
+        .withColumn("data_rows", F.when(F.col("candles.data").isNotNull(), F.size("candles.data")))
         .withColumn(
             "continues",
-            F.coalesce(
-                (F.col("http_status") == 200)
-                & F.col("has_candles")
-                & (F.col("data_rows") >= PAGE_SIZE),
-                F.lit(False),
-            ),
+            F.coalesce((F.col("http_status") == 200) & (F.col("data_rows") >= PAGE_SIZE), F.lit(False)),
         )
-        .drop("_parsed", "_json")
+        .drop("_json", "body")
     )
 
 
-def consumed_pages(pages: DataFrame, chunk_key: list[str] = PAGE_CHUNK_KEY) -> DataFrame:
-    """Replay the paged download of every chunk and keep the pages it consumes, in order.
+def replayed_pages(pages: DataFrame) -> DataFrame:
+    """Replay the paged download of every chunk: parsed pages with ``page_order``, NULL if not consumed.
 
     The first request asks for row 0; each next request starts after the rows just received.
     A request is answered by the chunk's page with that ``start_row`` (none means an empty
     answer). The chunk stops after a page that does not continue (error status, a body that
     is not JSON or has no candles, or fewer than 500 rows) or after an empty answer.
 
-    The chain is walked per chunk with ``aggregate`` over the chunk's sorted page summaries,
-    JVM-side. A chunk's pages are bounded by the calendar (a month of minute bars is at most
-    90 full pages), so the per-chunk list stays small at any scale.
+    The chain is walked with ``aggregate`` over the chunk's sorted page summaries, which a window
+    puts beside each page, so every body is parsed once and shuffled once. A chunk's pages are
+    bounded by the calendar (a month of minute bars is at most 90 full pages).
     """
-    facts = page_facts(pages)
-    summary = F.struct(
-        F.col("start_row"), F.col("page_id"), F.coalesce("data_rows", F.lit(0)).alias("rows"), "continues"
-    )
-    per_chunk = facts.groupBy(*chunk_key).agg(F.array_sort(F.collect_list(summary)).alias("pages"))
+    summary = F.struct("start_row", "page_id", F.coalesce("data_rows", F.lit(0)).alias("rows"), "continues")
     walk = F.aggregate(
-        "pages",
+        F.array_sort("_pages"),
         F.struct(
             F.lit(0).cast("long").alias("next_start"),
             F.lit(True).alias("open"),
@@ -312,18 +299,19 @@ def consumed_pages(pages: DataFrame, chunk_key: list[str] = PAGE_CHUNK_KEY) -> D
                 F.array_append(acc["ids"], p["page_id"]).alias("ids"),
             ),
         ).otherwise(acc),
+        lambda acc: acc["ids"],
     )
-    chain = per_chunk.select(
-        *chunk_key, F.posexplode(walk["ids"]).alias("page_order", "page_id")
-    )
-    return facts.join(chain.select("page_id", "page_order"), "page_id").withColumn(
-        "last", ~F.col("continues")
+    return (
+        parsed_pages(pages)
+        .withColumn("_pages", F.collect_list(summary).over(Window.partitionBy(*PAGE_CHUNK_KEY)))
+        .withColumn("page_order", F.nullif(F.array_position(walk, F.col("page_id")), F.lit(0)))
+        .drop("_pages")
     )
 
 
 def fetch_paged_candles(pages: DataFrame) -> DataFrame:
     """The pages each chunk's download consumes, with their row counts and the stop flag."""
-    return consumed_pages(pages).select(
+    return replayed_pages(pages).filter(F.col("page_order").isNotNull()).select(
         "page_id",
         "run_id",
         "ticker",
@@ -331,7 +319,7 @@ def fetch_paged_candles(pages: DataFrame) -> DataFrame:
         "start_row",
         "http_status",
         "data_rows",
-        "last",
+        (~F.col("continues")).alias("last"),
     )
 
 
@@ -340,62 +328,62 @@ def _cell(field: str) -> Column:
     return F.try_element_at(F.col("_row"), position.cast("int"))
 
 
+def page_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Candle records of parsed pages with an OK status, after the columns named in ``keep``."""
+    rows = parsed.filter(F.col("http_status") == 200).select(
+        *keep, F.col("candles.columns").alias("_columns"), F.posexplode("candles.data").alias("row_no", "_row")
+    )
+    numeric = {"open", "close", "high", "low", "volume", "value"}
+    fields = [
+        (lenient_double(_cell(f)) if f in numeric else _cell(f)).alias(f) for f in BRONZE_FIELDS
+    ]
+    return rows.select(*keep, F.col("row_no").cast("int").alias("row_no"), *fields)
+
+
 def decode_candle_pages(pages: DataFrame) -> DataFrame:
     """Candle records of OK pages, each row zipped with the page's header by name.
 
     Header order is free; a missing name, a short row or a JSON null gives NULL; numeric cells
     may be numbers or numeric text, and are NULL when unparsable. Extra cells are ignored.
     """
-    parsed = pages.filter(F.col("http_status") == 200).select(
-        "page_id", F.from_json(page_json(F.col("body")), PAGE_BODY_SCHEMA).alias("_p")
-    )
-    rows = parsed.select(
-        "page_id",
-        F.col("_p.candles.columns").alias("_columns"),
-        F.posexplode(F.col("_p.candles.data")).alias("row_no", "_row"),
-    )
-    numeric = {"open", "close", "high", "low", "volume", "value"}
-    fields = [
-        (lenient_double(_cell(f)) if f in numeric else _cell(f)).alias(f) for f in BRONZE_FIELDS
-    ]
-    return rows.select("page_id", F.col("row_no").cast("int").alias("row_no"), *fields)
+    return page_records(parsed_pages(pages), ["page_id"])
+
+
+def stopped_by_error() -> Column:
+    """True for a page that ends its chunk with an error status or a body that is not JSON."""
+    return ~F.col("continues") & ((F.col("http_status") != 200) | ~F.col("valid_json"))
 
 
-def chunk_outcomes(pages: DataFrame, chunk_key: list[str] = PAGE_CHUNK_KEY) -> DataFrame:
-    """Outcome of every chunk in ``pages``: SUCCESS with its records, EMPTY or FAILED.
+def replay_outcomes(replayed: DataFrame) -> DataFrame:
+    """Outcome of every chunk of :func:`replayed_pages`: SUCCESS with its records, EMPTY or FAILED.
 
     FAILED when the page that stopped the chunk has an error status or a body that is not
     JSON; such a chunk lands nothing even if earlier pages had rows. Otherwise SUCCESS when the
-    consumed pages decode to at least one record, else EMPTY.
+    consumed pages hold at least one record, else EMPTY. ``latest`` is the time and id of the
+    consumed page that was fetched last, NULL for a chunk without any.
     """
-    consumed = consumed_pages(pages, chunk_key)
-    records = decode_candle_pages(pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("_records"))
-    failed_stop = F.col("last") & ((F.col("http_status") != 200) | ~F.col("valid_json"))
-    per_chunk = (
-        consumed.join(records, "page_id", "left")
-        .groupBy(*chunk_key)
-        .agg(
-            F.bool_or(failed_stop).alias("_failed"),
-            F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("_records"),
-        )
+    consumed = F.col("page_order").isNotNull()
+    per_chunk = replayed.groupBy(*PAGE_CHUNK_KEY).agg(
+        F.bool_or(consumed & stopped_by_error()).alias("_failed"),
+        F.coalesce(F.sum(F.when(consumed, F.col("data_rows"))), F.lit(0)).cast("long").alias("_records"),
+        F.max(F.when(consumed, F.struct("fetched_at", "page_id"))).alias("latest"),
     )
-    chunks = pages.select(*chunk_key).distinct()
     outcome = (
-        F.when(F.coalesce(F.col("_failed"), F.lit(False)), F.lit("FAILED"))
-        .when(F.coalesce(F.col("_records"), F.lit(0)) > 0, F.lit("SUCCESS"))
-        .otherwise(F.lit("EMPTY"))
+        F.when(F.col("_failed"), F.lit("FAILED")).when(F.col("_records") > 0, F.lit("SUCCESS")).otherwise(F.lit("EMPTY"))
     )
-    return (
-        chunks.join(per_chunk, chunk_key, "left")
-        .withColumn("outcome", outcome)
-        .withColumn(
-            "rows",
-            F.when(F.col("outcome") == "SUCCESS", F.col("_records")).otherwise(F.lit(0)).cast("long"),
-        )
-        .drop("_failed", "_records")
+    return per_chunk.select(
+        *PAGE_CHUNK_KEY,
+        outcome.alias("outcome"),
+        F.when(F.col("_failed"), F.lit(0)).otherwise(F.col("_records")).cast("long").alias("rows"),
+        "latest",
     )
 
 
+def chunk_outcomes(pages: DataFrame) -> DataFrame:
+    """Outcome and rows of every chunk in ``pages`` (see :func:`replay_outcomes`)."""
+    return replay_outcomes(replayed_pages(pages)).drop("latest")
+
+
 def ingest_outcomes(pages: DataFrame) -> DataFrame:
     """Per fetch run: chunks, how many succeeded, were empty or failed, and rows saved."""
     return chunk_outcomes(pages).groupBy("run_id").agg(
@@ -407,26 +395,22 @@ def ingest_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(pages: DataFrame, chunk_key: list[str] = PAGE_CHUNK_KEY) -> DataFrame:
-    """Decoded records of every SUCCESS chunk, labelled with the chunk they land in."""
-    consumed = consumed_pages(pages, chunk_key).select("page_id", *chunk_key, "page_order")
-    success = chunk_outcomes(pages, chunk_key).filter(F.col("outcome") == "SUCCESS").select(*chunk_key)
-    from_date = F.to_date("from_date")
-    return (
-        decode_candle_pages(pages)
-        .join(consumed.join(success, chunk_key, "left_semi"), "page_id")
-        .select(
-            *chunk_key,
-            "page_order",
-            "row_no",
-            F.when(F.col("interval_code") == MINUTE_CODE, F.lit(MINUTE)).otherwise(F.lit(DAILY)).alias("interval"),
-            F.year(from_date).cast("int").alias("year"),
-            F.when(F.col("interval_code") == MINUTE_CODE, F.month(from_date)).cast("int").alias("month"),
-            *BRONZE_FIELDS,
-        )
+def landed_records(replayed: DataFrame) -> DataFrame:
+    """Bronze records of the chunks that finished without error, with the run that fetched them."""
+    consumed = replayed.filter(F.col("page_order").isNotNull()).withColumn(
+        "_failed", F.max(stopped_by_error()).over(Window.partitionBy(*PAGE_CHUNK_KEY))
+    )
+    minute, from_date = F.col("interval_code") == MINUTE_CODE, F.to_date("from_date")
+    return page_records(consumed.filter(~F.col("_failed")), PAGE_CHUNK_KEY).select(
+        "run_id",
+        "ticker",
+        F.when(minute, F.lit(MINUTE)).otherwise(F.lit(DAILY)).alias("interval"),
+        F.year(from_date).cast("int").alias("year"),
+        F.when(minute, F.month(from_date)).cast("int").alias("month"),
+        *BRONZE_FIELDS,
     )
 
 
 def land_fetched_pages(pages: DataFrame) -> DataFrame:
     """Bronze records of the chunks that finished without error and held rows, with the run that fetched them."""
-    return landed_records(pages).select("run_id", "ticker", "interval", "year", "month", *BRONZE_FIELDS)
+    return landed_records(replayed_pages(pages))

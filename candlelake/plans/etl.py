@@ -23,7 +23,7 @@ from candlelake.schemas import BRONZE_FIELDS, CHUNK_KEY
 from candlelake.sinks.bronze import write_bronze_json
 from candlelake.sources.exchange import Transport, fetch_paged_pages
 from candlelake.sources.lake import list_store_objects, scan_bronze_json, scan_silver
-from candlelake.workspace import fresh_dir, path_exists, remove_own
+from candlelake.workspace import forget_copy, fresh_dir, path_exists, remove_own, write_once
 
 OUTCOME_COLUMNS = [*CHUNK_KEY, "start_date", "end_date", "path", "outcome", "rows"]
 RUN_LOG_SCHEMA = (
@@ -166,14 +166,15 @@ def chunks_to_fetch(plan: DataFrame, objects: DataFrame, refresh_open: bool) ->
 
 
 def chunk_report(
-    plan: DataFrame, objects: DataFrame, pages: DataFrame, refresh_open: bool = False
+    plan: DataFrame, objects: DataFrame, pages: DataFrame, store: str, refresh_open: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Outcome of every planned chunk, and the pages chosen for those to fetch."""
+    """Outcome of every planned chunk, and the replayed pages of those to fetch, parsed once and kept at ``store``."""
     pending = chunks_to_fetch(plan, objects, refresh_open).withColumn(
         "interval_code", F.when(F.col("interval") == "1m", F.lit(1)).otherwise(F.lit(24))
     )
-    pages_used = chosen_pages(pending, pages)
-    outcomes = ingest.chunk_outcomes(pages_used).select(
+    replayed = ingest.replayed_pages(chosen_pages(pending, pages))
+    replayed = write_once(replayed, store)
+    outcomes = ingest.replay_outcomes(replayed).select(
         "ticker",
         F.when(F.col("interval_code") == 1, F.lit("1m")).otherwise(F.lit("1d")).alias("interval"),
         F.year(F.to_date("from_date")).cast("int").alias("year"),
@@ -199,7 +200,7 @@ def chunk_report(
         )
         .select(*OUTCOME_COLUMNS)
     )
-    return report, pages_used
+    return report, replayed
 
 
 def _refresh(
@@ -229,12 +230,14 @@ def _run(
     log_run_event(spark, lake, run_id, "add", ",".join(tickers), 0, "Queued", "PENDING")
     log_run_event(spark, lake, run_id, "update", progress=10, status="Downloading", state="RUNNING")
     try:
-        report, pages_used = chunk_report(plan, objects, pages, refresh_open)
+        store = fresh_dir(spark, "replayed-pages")
+        report, replayed = chunk_report(plan, objects, pages, store, refresh_open)
         # Written now: landing and refreshing change the files that a later evaluation would list.
         outcomes = fresh_dir(spark, "chunk-report")
         report.write.parquet(outcomes)
         report = spark.read.schema(report.schema).parquet(outcomes)
-        write_bronze_json(ingest.land_fetched_pages(pages_used), lake.landing_root)
+        write_bronze_json(ingest.landed_records(replayed), lake.landing_root)
+        forget_copy(spark, store)
         log_run_event(spark, lake, run_id, "update", progress=75, status="Spark processing")
         if only_landed:
             landed = report.filter(F.col("outcome") == "SUCCESS").select("ticker").distinct()

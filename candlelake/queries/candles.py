@@ -222,6 +222,16 @@ def trades_above_sma(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.trades_above_sma(gold(spark, folder))
 
 
+def portfolio_above_sma(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest of holding all shares at once while they close above their SMA-20."""
+    return backtest.portfolio_above_sma(gold(spark, folder).filter(F.col("interval") == DAILY))
+
+
+def tuned_sma_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Averaging lengths chosen from past years, and how they did in the year after."""
+    return backtest.tuned_sma_periods(silver(spark, folder).filter(F.col("interval") == DAILY))
+
+
 def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Bars that landed more than once with different values."""
     landing = ["landed_at", "file_path", "line"]

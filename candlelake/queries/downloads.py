@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.operators import ingest
+from candlelake.operators import completeness, ingest
 from candlelake.plans import etl
-from candlelake.queries.tables import raw_candles, table
+from candlelake.queries.tables import raw_candles, silver, table
 from candlelake.sinks import bronze
 from candlelake.workspace import fresh_dir
 
@@ -78,6 +78,11 @@ def write_bronze_json(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.read_landed_json(spark, root)
 
 
+def verify_against_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver against the recorded pages of every downloaded period."""
+    return completeness.verify_against_exchange(silver(spark, folder), table(spark, folder, "candle_pages"))
+
+
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Run every download request against the recorded pages in a scratch copy of the lake."""
     lake = etl.Lake.fresh(spark, existing_bronze=raw_candles(spark, folder))

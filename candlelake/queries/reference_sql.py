@@ -667,6 +667,95 @@ SELECT t.ticker, t."interval", entry_ts, entry_price, h.ts AS exit_ts, h.close A
 FROM trades t LEFT JOIN held h ON h.ticker = t.ticker AND h."interval" = t."interval" AND h.n = t.last_n + 1
 """
 
+# The bar start of a fetched record: a date or a date and time, white space around it ignored.
+_BEGIN = r"regexp_replace(r.begin, '^\s+|\s+$', '', 'g')"
+BAR_TIME_OF_BEGIN = f"CASE WHEN regexp_matches({_BEGIN}, {_BAR_TIME}) THEN TRY_CAST({_BEGIN} AS TIMESTAMP) END"
+
+PORTFOLIO_ABOVE_SMA_SQL = f"""
+WITH {GOLD_CTE},
+bars AS (
+    SELECT ts, close, lag(close) OVER series AS before, lag(close - sma_20 > 0.000001) OVER series AS was_held
+    FROM gold WHERE "interval" = '1d' WINDOW series AS (PARTITION BY ticker ORDER BY ts)
+),
+days AS (
+    SELECT ts, count(*) FILTER (WHERE was_held AND before <> 0) AS positions,
+        coalesce(avg(close / before - 1) FILTER (WHERE was_held AND before <> 0), 0) * 100 AS return_pct
+    FROM bars GROUP BY ts
+),
+grown AS (SELECT *, product(1 + return_pct / 100) OVER (ORDER BY ts) AS equity FROM days)
+SELECT *, round((equity / greatest(1, max(equity) OVER (ORDER BY ts)) - 1) * 100, 6) AS drawdown_pct FROM grown
+"""
+
+TUNED_SMA_PERIODS_SQL = f"""
+WITH {SILVER_CTE},
+averaged AS (
+    SELECT ticker, ts, close, unnest(range(5, 201)) AS period FROM silver WHERE "interval" = '1d'
+),
+held AS (
+    SELECT *, close - avg(close) OVER (
+        PARTITION BY ticker, period ORDER BY ts ROWS BETWEEN period - 1 PRECEDING AND CURRENT ROW) > 0.000001 AS held
+    FROM averaged
+),
+changes AS (
+    SELECT ticker, period, year(ts) AS year, lag(held) OVER series AS was_held,
+        close / nullif(lag(close) OVER series, 0) AS growth
+    FROM held WINDOW series AS (PARTITION BY ticker, period ORDER BY ts)
+),
+years AS (
+    SELECT ticker, period, year, coalesce(product(growth) FILTER (WHERE was_held), 1) AS rule,
+        coalesce(product(growth), 1) AS hold
+    FROM changes GROUP BY ticker, period, year
+),
+pasts AS (
+    SELECT *, round((product(rule) OVER (PARTITION BY ticker, period ORDER BY year
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1) * 100, 6) AS past_pct
+    FROM years
+)
+SELECT ticker, year::INTEGER AS year, period::INTEGER AS period, past_pct, (rule - 1) * 100 AS year_pct, (hold - 1) * 100 AS hold_pct
+FROM pasts WHERE past_pct IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticker, year ORDER BY past_pct DESC, period) = 1
+"""
+
+VERIFY_AGAINST_EXCHANGE_SQL = f"""
+WITH RECURSIVE {PAGES_CTE}, {SILVER_CTE},
+downloads AS (
+    SELECT c.*, CASE WHEN c.interval_code = 1 THEN '1m' ELSE '1d' END AS "interval"
+    FROM chain c JOIN chunks k ON c.run_id = k.run_id AND c.ticker = k.ticker AND c.interval_code = k.interval_code
+     AND c.from_date = k.from_date AND c.till_date = k.till_date AND k.outcome <> 'FAILED'
+),
+periods AS (
+    SELECT ticker, "interval", from_date, till_date, interval_code, run_id,
+        try_strptime(from_date, '%Y-%m-%d')::DATE AS first_day, try_strptime(till_date, '%Y-%m-%d')::DATE AS last_day
+    FROM downloads WHERE first_day <= last_day
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, "interval", from_date, till_date ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+fetched AS (
+    SELECT p.ticker, p."interval", p.from_date, p.till_date, {BAR_TIME_OF_BEGIN} AS ts, r.open, r.high, r.low, r.close, r.volume
+    FROM periods p JOIN downloads d USING (run_id, ticker, interval_code, from_date, till_date)
+    JOIN records r ON r.page_id = d.page_id
+    WHERE r.close IS NOT NULL AND NOT isnan(r.close) AND {BAR_TIME_OF_BEGIN}::DATE BETWEEN first_day AND last_day
+    QUALIFY row_number() OVER (PARTITION BY p.ticker, p."interval", p.from_date, p.till_date, {BAR_TIME_OF_BEGIN}
+        ORDER BY r.volume DESC NULLS LAST, r.close DESC NULLS LAST, r.high DESC NULLS LAST, r.low DESC NULLS LAST,
+                 r.open DESC NULLS LAST) = 1
+),
+stored AS (
+    SELECT p.from_date, p.till_date, s.* FROM periods p
+    JOIN silver s ON s.ticker = p.ticker AND s."interval" = p."interval" AND s.ts::DATE BETWEEN first_day AND last_day
+),
+bars AS (
+    SELECT ticker, "interval", from_date, till_date, f.close AS fetched_close, s.close AS stored_close,
+        (f.open, f.high, f.low, f.close, f.volume) IS DISTINCT FROM (s.open, s.high, s.low, s.close, s.volume) AS differs
+    FROM fetched f FULL JOIN stored s USING (ticker, "interval", from_date, till_date, ts)
+)
+SELECT ticker, "interval", from_date, till_date, count(fetched_close) AS exchange_bars, count(stored_close) AS lake_bars,
+    count(*) FILTER (WHERE fetched_close IS NOT NULL AND stored_close IS NULL) AS missing,
+    count(*) FILTER (WHERE fetched_close IS NULL AND stored_close IS NOT NULL) AS extra,
+    count(*) FILTER (WHERE fetched_close IS NOT NULL AND stored_close IS NOT NULL AND differs) AS different
+FROM periods LEFT JOIN bars USING (ticker, "interval", from_date, till_date)
+GROUP BY ticker, "interval", from_date, till_date
+"""
+
 BAR_REVISIONS_SQL = f"""
 WITH {SILVER_CTE.replace("        file_path,", "        file_path, landed_at, line,").replace(
     "SELECT ticker, \"interval\", ts, open, high, low, close, volume FROM typed_all", "SELECT * FROM typed_all")},
@@ -768,6 +857,9 @@ FROM numbered JOIN averages USING (ticker, "interval", n)
 
 QUERIES = {
     "macd": MACD_SQL,
+    "backtest_portfolio": PORTFOLIO_ABOVE_SMA_SQL,
+    "tune_sma_rule": TUNED_SMA_PERIODS_SQL,
+    "verify_against_exchange": VERIFY_AGAINST_EXCHANGE_SQL,
     "backtest_price_vs_sma": TRADES_ABOVE_SMA_SQL,
     "bar_revisions": BAR_REVISIONS_SQL,
     "build_chart_intervals": CHART_INTERVALS_SQL,

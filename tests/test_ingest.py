@@ -8,6 +8,8 @@ import datetime as dt
 import json
 
 from candlelake.operators import ingest
+from candlelake.operators.completeness import verify_against_exchange
+from candlelake.schemas import SILVER_SCHEMA
 
 PAGE_DDL = (
     "page_id long, run_id string, ticker string, board string, interval_code int, "
@@ -78,6 +80,32 @@ def test_outcomes_failed_empty_success(spark):
     assert len(landed) == 3 and {(r.interval, r.year, r.month) for r in landed} == {("1m", 2024, 1)}
 
 
+def test_bodies_are_parsed_once(spark, tmp_path):
+    path = str(tmp_path / "pages")
+    pages_df(spark, [page(1, "r", 0, 200, body(3))]).write.parquet(path)
+    for job in (ingest.ingest_outcomes, ingest.land_fetched_pages, ingest.fetch_paged_candles):
+        plan = job(spark.read.parquet(path))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1 and plan.count("from_json(StructField(candles") <= 1, plan
+
+
+def test_lake_is_compared_with_the_latest_complete_download(spark):
+    rows = [
+        page(1, "old", 0, 200, body(9)),
+        page(2, "new", 0, 200, body(4)),
+        page(3, "failed", 0, 500, "busy"),
+        page(4, "r", 0, 200, body(0), ticker="NONE"),
+        page(5, "r", 0, 200, body(2), ticker="BAD")[:5] + ("2024-01-31", "2024-01-01") + page(5, "r", 0, 200, body(2))[7:],
+        page(6, "r", 0, 200, body(2), ticker="FEB")[:5] + ("2024-02-01", "2024-02-29") + page(6, "r", 0, 200, body(2))[7:],
+    ]
+    bars = [(minute, 1.0, 3.0, 0.5, 2.0, float(minute)) for minute in (0, 1, 7)] + [(2, None, 3.0, 0.5, 2.0, 2.0)]
+    stored = [("ABC", "1m", dt.datetime(2024, 1, 1, 0, m), *values) for m, *values in bars]
+    stored += [("ABC", "1m", dt.datetime(2024, 2, 1), 1.0, 1.0, 1.0, 1.0, 1.0), ("ABC", "1d", dt.datetime(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0)]
+    silver = spark.createDataFrame(stored, SILVER_SCHEMA)
+    found = {row.ticker: tuple(row)[4:] for row in verify_against_exchange(silver, pages_df(spark, rows)).collect()}
+    # Minute 3 is missing, minute 7 is extra and minute 2 has no open price in the lake.
+    assert found == {"ABC": (4, 4, 1, 1, 1), "NONE": (0, 0, 0, 0, 0), "FEB": (0, 0, 0, 0, 0)}
+
+
 def test_decode_by_header_name(spark):
     reordered = ["begin", "volume", "close", "open", "end"]
     text = json.dumps({"candles": {"columns": reordered, "data": [

@@ -8,6 +8,9 @@ from helpers import assert_same_rows
 
 JOBS = {
     "macd": candles.macd,
+    "backtest_portfolio": candles.portfolio_above_sma,
+    "tune_sma_rule": candles.tuned_sma_periods,
+    "verify_against_exchange": downloads.verify_against_exchange,
     "backtest_price_vs_sma": candles.trades_above_sma,
     "bar_revisions": candles.bar_revisions,
     "build_chart_intervals": candles.chart_intervals,
