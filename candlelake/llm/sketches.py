@@ -69,6 +69,20 @@ def as_text(value: Column) -> Column:
     )
 
 
+def blocks_before(blocks: DataFrame) -> DataFrame:
+    """(order, also_in): the first row of each block and the block before its own; before the lowest comes the last.
+
+    With sparse ids there are about as many blocks as rows, so the blocks are dealt over tasks by
+    ranges. Only the last block of each range, one row per task, is read in one place.
+    """
+    ranges = stored(blocks.repartitionByRange("block").withColumn("range", F.spark_partition_id()), "block-ranges")
+    ends = ranges.groupBy("range").agg(F.max("block").alias("end"))
+    end_before = F.lag("end").over(Window.orderBy("range"))
+    ends = ends.select("range", F.coalesce(end_before, F.max("end").over(Window.partitionBy())).alias("end_before"))
+    before = ranges.withColumn("before", F.lag("block").over(Window.partitionBy("range").orderBy("block")))
+    return before.join(ends, "range").select("order", F.coalesce("before", "end_before").alias("also_in"))
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """Adds `next_text` and `next_print`, the text and `print` of the row that follows by doc_id.
 
@@ -85,9 +99,7 @@ def with_next(documents: DataFrame) -> DataFrame:
         F.shiftright("order", BLOCK.bit_length() - 1).alias("block")
     )
     blocks = blocks.agg(F.min("order").alias("order"))
-    row, everything = Window.orderBy("block"), Window.partitionBy()
-    before = F.coalesce(F.lag("block").over(row), F.max("block").over(everything))
-    firsts = stored(blocks.select("order", before.alias("also_in")), "block-firsts")
+    firsts = stored(blocks_before(blocks), "block-firsts")
     spread = placed.join(firsts, "order", "left").withColumn(
         "at", F.explode(F.when(F.col("also_in").isNull(), F.array(F.struct("block", F.lit(False).alias("guest"))))
                         .otherwise(F.array(F.struct("block", F.lit(False).alias("guest")),
