@@ -17,7 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.stored import stored
@@ -89,12 +89,20 @@ def blocks_of(documents: DataFrame, merged: bool) -> DataFrame:
 
 def reference_index(documents: DataFrame) -> DataFrame:
     """Blocks worth looking up, with the first document that has each: those of several documents,
-    and those (`contested`) whose anchor other blocks of other documents share."""
-    found = blocks_of(documents, merged=True).repartition("anchor").groupBy("anchor", "block")
-    found = found.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    anchor = Window.partitionBy("anchor")
-    several = (F.count("*").over(anchor) > 1) & (F.min("first").over(anchor) < F.max("last").over(anchor))
-    return found.withColumn("contested", several).where("contested OR first < last").drop("last")
+    and those (`contested`) whose anchor other blocks of other documents share.
+
+    A passage in many documents has different words around it in each, so the anchors at its ends
+    have as many blocks as there are documents. An anchor's blocks are therefore never brought
+    together: they are only counted, and the few facts per anchor are joined to them.
+    """
+    found = blocks_of(documents, merged=True).groupBy("anchor", "block")
+    found = stored(found.agg(F.min("first").alias("first"), F.max("last").alias("last")), "passage-blocks")
+    anchors = found.groupBy("anchor").agg(
+        F.count("*").alias("blocks"), F.min("first").alias("least"), F.max("last").alias("greatest")
+    )
+    shared = anchors.where("blocks > 1 AND least < greatest").select("anchor", F.lit(True).alias("contested"))
+    marked = found.join(shared, "anchor", "left").withColumn("contested", F.coalesce("contested", F.lit(False)))
+    return marked.where("contested OR first < last").drop("last")
 
 
 def repeated_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
