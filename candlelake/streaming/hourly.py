@@ -1,8 +1,8 @@
 """Hourly candles kept current while minute bars land, often months after their time.
 
 Bars may change an hour's candle until ``delay`` after the hour has ended; what lands later is only
-counted. Spark's state store holds the bars of every hour that can still change. Its watermark
-follows the landing times, and an hour whose delay is over leaves the store.
+counted. Spark's state store holds the bars of every day that can still change, one entry per ticker
+and day. Its watermark follows the landing times, and a day whose delay is over leaves the store.
 
 Each batch adds the candles it changed to a log of updates, in a folder of its own that a repeated
 batch replaces. Readers take the newest candle of an hour and add up its late rows, so neither a
@@ -29,7 +29,7 @@ DELAY = "60 days"
 SLACK = "1 day"
 PRICES = ["open", "high", "low", "close", "volume"]
 UPDATE_SCHEMA = "ticker string, ts timestamp_ntz, open double, high double, low double, close double, volume double, bars long, late_rows long"
-#: A bar in the store: the second of its hour, then its values from the last to the first that decides between copies.
+#: A bar in the store: the second of its day, then its values from the last to the first that decides between copies.
 BAR = ["second", *reversed(SURVIVOR_ORDER)]
 
 
@@ -46,40 +46,52 @@ def candle(bars: np.ndarray) -> dict[str, float | int]:
     return {name: pick[name](known[name]) if len(known[name]) else np.nan for name in PRICES} | {"bars": len(bars)}
 
 
-def update_hour(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new bars to an hour's; give its candle if any was in time, and the number of late rows."""
+def update_day(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new bars to a day's; for every hour with new rows give its candle, if any was in time, and its late rows."""
     if state.hasTimedOut:
         state.remove()
         return
     rows = pd.concat(parts)
-    fresh = rows[~rows["late"]]
-    result = {"ticker": key[0], "ts": key[1], **dict.fromkeys([*PRICES, "bars"], None), "late_rows": len(rows) - len(fresh)}
-    if len(fresh):
+    late, hours = rows["late"].to_numpy(bool), rows["second"].to_numpy() // 3600
+    candles = {}
+    if not late.all():
         before = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, len(BAR))
-        bars = np.concatenate([before, fresh[BAR].to_numpy(float)])
+        bars = np.concatenate([before, rows.loc[~late, BAR].to_numpy(float)])
         bars = bars[np.lexsort(bars.T[[*range(1, len(BAR)), 0]])]
         bars = bars[np.append(bars[1:, 0] != bars[:-1, 0], True)]
         state.update((bars.tobytes(),))
-        state.setTimeoutTimestamp(int(fresh["expires"].iloc[0]))
-        result |= candle(bars)
-    yield pd.DataFrame([result]).astype({"bars": "Int64"})
+        candles = {hour: candle(bars[bars[:, 0] // 3600 == hour]) for hour in np.unique(hours[~late])}
+    if state.exists:
+        # Every call clears the day's timeout.
+        expires = int(rows["expires"].iloc[0])
+        if expires > state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(expires)
+        else:
+            state.remove()
+    missing = dict.fromkeys([*PRICES, "bars"])
+    updates = [
+        {"ticker": key[0], "ts": pd.Timestamp(key[1]) + pd.Timedelta(hours=hour), **candles.get(hour, missing), "late_rows": late[hours == hour].sum()}
+        for hour in np.unique(hours)
+    ]
+    yield pd.DataFrame(updates).astype({"bars": "Int64"})
 
 
 def candle_updates(bars: DataFrame, delay: str = DELAY) -> DataFrame:
     """The stream of changed candles from a stream of complete minute bars with ``landed_at``."""
-    hour = hour_start(F.col("ts"))
-    end = hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {delay}")
+    wait = F.expr(f"INTERVAL {delay}")
+    day = F.to_date("ts")
+    day_end = F.date_add(day, 1).cast("timestamp_ntz") + wait
     rows = bars.select(
         "ticker",
-        hour.alias("hour"),
-        (F.minute("ts") * 60 + F.second("ts")).cast("double").alias("second"),
+        day.alias("day"),
+        (F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")).cast("double").alias("second"),
         *[comparable(F.col(name)).alias(name) for name in PRICES],
-        (F.col("landed_at") > end).alias("late"),
-        F.unix_millis(end.cast("timestamp") + F.expr(f"INTERVAL {SLACK}")).alias("expires"),
+        (F.col("landed_at") > hour_start(F.col("ts")) + F.expr("INTERVAL 1 HOUR") + wait).alias("late"),
+        F.unix_millis(day_end.cast("timestamp") + F.expr(f"INTERVAL {SLACK}")).alias("expires"),
         F.col("landed_at").cast("timestamp").alias("landed"),
     )
-    hours = rows.withWatermark("landed", SLACK).groupBy("ticker", "hour")
-    return hours.applyInPandasWithState(update_hour, UPDATE_SCHEMA, "bars binary", "update", GroupStateTimeout.EventTimeTimeout)
+    days = rows.withWatermark("landed", SLACK).groupBy("ticker", "day")
+    return days.applyInPandasWithState(update_day, UPDATE_SCHEMA, "bars binary", "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def live_hourly_candles(

@@ -34,6 +34,17 @@ def test_hourly_candles_change_until_their_delay_is_over(spark, tmp_path):
     assert seen[3][10] == (*seen[1][10][:-1], 3) and seen[3][1] == (None, None, None, None, None, 0, 1)
 
 
+def test_bars_of_one_day_share_a_state_entry(spark, tmp_path):
+    rows = [minute(60 * hour, days, 5.0, 6.0, 4.0, 5.5, 10.0) for hour in range(8) for days in (1, 61)]
+    spark.createDataFrame(rows, BAR_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/bars")
+    hourly.live_hourly_candles(
+        spark.readStream.schema(BAR_SCHEMA).parquet(f"{tmp_path}/bars"), f"{tmp_path}/log", f"{tmp_path}/checkpoint"
+    ).awaitTermination()
+    assert spark.read.format("statestore").option("batchId", 0).load(f"{tmp_path}/checkpoint").count() == 1
+    hours = hourly.read_hourly_candles(spark, f"{tmp_path}/log").collect()
+    assert {(row.ts.hour, row.bars, row.late_rows) for row in hours} == {(10 + hour, 1, 1) for hour in range(8)}
+
+
 def test_streamed_run_states_equal_those_of_the_whole_log(spark, tmp_path):
     rows = [
         (1, "a", "add", "AAA", 0, "queued", "PENDING", None), (2, "b", "update", None, 5, None, None, None),
