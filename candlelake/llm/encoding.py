@@ -161,6 +161,10 @@ class WordTokenizer:
         for chunk, found in words.items():
             self.known[chunk] = b"".join([self.coded[w] for w in found])
 
+    def forget(self) -> None:
+        """Free the memory of all words seen so far."""
+        self.fits, self.known, self.coded = {}, {}, {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts, as little-endian unsigned 32-bit integers."""
         cut = []
@@ -190,10 +194,26 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def shared_tokenizer(description: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so that each finds the words of those before."""
+    """One tokenizer for all tasks of a Python worker, so that the vocabulary is read once."""
     return WordTokenizer(description)
 
 
+def encoded_batches(batches: Iterable[pa.RecordBatch], description: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the columns `token_ids` and `decoded`.
+
+    Words are remembered until the last batch only: Spark keeps idle Python workers, and what they hold
+    is missing from the memory of the stages that follow.
+    """
+    tokenizer = shared_tokenizer(description)
+    try:
+        for batch in sliced(batches):
+            ids = tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])
+            columns = [*batch.columns, pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "token_ids", "decoded"])
+    finally:
+        tokenizer.forget()
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """The documents with `token_ids` (little-endian unsigned 32-bit integers, as read by
     ``numpy.frombuffer(ids, "<u4")``) and `decoded`, the text that decoding them gives.
@@ -208,11 +228,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     kept = documents.drop("token_ids", "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared_tokenizer(description.value)
-        for batch in sliced(batches):
-            ids = tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])
-            columns = [*batch.columns, pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "token_ids", "decoded"])
+        return encoded_batches(batches, description.value)
 
     schema = StructType([*kept.schema, StructField("token_ids", BinaryType()), StructField("decoded", StringType())])
     return kept.mapInArrow(run, schema)
