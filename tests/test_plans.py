@@ -5,6 +5,7 @@ import datetime as dt
 from candlelake.operators import analytics
 from candlelake.operators.clean import clean_bronze
 from candlelake.plans.refresh import silver_metrics
+from candlelake.sinks.gold import with_checked_keys
 from candlelake.sinks.silver import write_silver_partitions
 from candlelake.sources.lake import scan_silver
 from candlelake.workspace import fresh_dir
@@ -43,6 +44,15 @@ def test_indicators_and_series_analytics_share_one_shuffle(spark):
     assert exchanges(analytics.preview_rows(analytics.feature_preset(gold))) == 1
 
 
+def sorts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_gold_is_checked_and_written_in_the_order_of_the_indicators(spark):
+    gold = silver_metrics(scan_silver(spark, stored_silver(spark)))
+    assert sorts(with_checked_keys(gold).sortWithinPartitions("ticker", "interval", "ts")) == 1
+
+
 def test_cleaning_shuffles_once_on_the_candle_key(spark):
     raw = spark.createDataFrame(
         [("raw/ABC/1d/2024.json", f"2024-01-{d:02d}", 1.0, 1.0, 1.0, 1.0, 1.0, None, None) for d in range(1, 20)],
