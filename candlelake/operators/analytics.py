@@ -63,16 +63,16 @@ def latest_n_bars(
 
 
 def latest_n_bars_all_series(gold: DataFrame, limit: int | None = 1000) -> DataFrame:
-    """The newest ``limit`` bars of every series (all bars when ``limit`` is None)."""
+    """The newest ``limit`` bars of every series (all bars when ``limit`` is None).
+
+    These are the bars with no other ``limit`` places later. Looking ahead keeps the time order that the
+    indicators need too, so a task never holds its series in two orders.
+    """
     bars = gold.select(*METRIC_COLUMNS)
     if limit is None:
         return bars
-    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.col("ts").desc())
-    return (
-        bars.withColumn("_rank", F.row_number().over(newest_first))
-        .filter(F.col("_rank") <= limit)
-        .drop("_rank")
-    )
+    later = F.lead(F.lit(True), limit).over(series_window())
+    return bars.withColumn("_later", later).filter(F.col("_later").isNull()).drop("_later")
 
 
 def feature_preset(gold: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:

@@ -48,6 +48,17 @@ def sorts(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
 
 
+def test_newest_bars_are_chosen_in_the_order_of_the_indicators(spark):
+    gold = silver_metrics(scan_silver(spark, stored_silver(spark)))
+    newest = analytics.latest_n_bars_all_series(gold, 5)
+    assert sorts(newest) == 1
+    assert {(r.ticker, r.interval, r.ts.day) for r in newest.collect()} == {
+        (t, i, d) for t in ["AAA", "BBB", "0007"] for i in ["1d", "1m"] for d in range(5, 10)
+    }
+    assert analytics.latest_n_bars_all_series(gold, 0).isEmpty()
+    assert analytics.latest_n_bars_all_series(gold, 41).count() == 240
+
+
 def test_gold_is_checked_and_written_in_the_order_of_the_indicators(spark):
     gold = silver_metrics(scan_silver(spark, stored_silver(spark)))
     assert sorts(with_checked_keys(gold).sortWithinPartitions("ticker", "interval", "ts")) == 1
