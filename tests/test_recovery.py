@@ -53,10 +53,22 @@ def test_clean_up_leaves_only_what_readers_see(spark):
     gold.write_version(gold_of(spark, "AAA", 9.0), root)
     other = gold_of(spark, "AAA", 8.0)
     other.write.partitionBy("ticker").parquet(f"{root}/{gold.VERSIONS}/version=of-another-run")
-    assert stored() == 12 and gold.clean_up_gold(spark, root) == 2 and gold.clean_up_gold(spark, root) == 0
+    assert stored() == 10 and gold.clean_up_gold(spark, root) == 2 and gold.clean_up_gold(spark, root) == 0
     assert stored() == 6 and {(r.ticker, r.close) for r in gold.read_gold(spark, root).collect()} == {("AAA", 2.0), ("BBB", 3.0)}
 
 
+def test_replacing_a_ticker_leaves_the_files_of_others_in_place(spark):
+    root = fresh_dir(spark, "gold-others")
+    files = lambda: {r.ticker: r.file for r in gold.read_gold(spark, root).select("ticker", F.input_file_name().alias("file")).collect()}
+    gold.publish_full_refresh(gold_of(spark, "AAA", 1.0).union(gold_of(spark, "B/B", 3.0)), root)
+    before = files()
+    gold.publish_replace_tickers(gold_of(spark, "AAA", 2.0), root, ["AAA"])
+    after = files()
+    assert after["B/B"] == before["B/B"] and after["AAA"] != before["AAA"]
+    gold.publish_replace_tickers(gold_of(spark, "AAA", 2.0).limit(0), root, ["AAA", "B/B"])
+    assert gold.read_gold(spark, root).count() == 0 and gold.clean_up_gold(spark, root) == 2
+
+
 def test_failed_publishes_leave_nothing(spark):
     root = fresh_dir(spark, "gold-failed")
     gold.publish_full_refresh(gold_of(spark, "AAA", 1.0), root)
