@@ -129,3 +129,16 @@ def test_listing_gives_keys_below_any_form_of_root(spark, tmp_path, prefix):
     (tmp_path / "raw" / "ABC" / "1d").mkdir(parents=True)
     (tmp_path / "raw" / "ABC" / "1d" / "2024.json").write_text("{}")
     assert [r.object_key for r in list_store_objects(spark, f"{prefix}{tmp_path}").collect()] == ["raw/ABC/1d/2024.json"]
+
+
+def test_a_batch_writes_gold_only_for_its_tickers(spark):
+    base = fresh_dir(spark, "batches")
+    paths = [f"{base}/{name}" for name in ("silver", "gold", "staging")]
+    bronze = "file_path string, begin string, open double, close double, high double, low double, volume double, value double, end string"
+    files = lambda: {r.ticker: r.file for r in gold.read_gold(spark, paths[1]).select("ticker", F.input_file_name().alias("file")).collect()}
+    seen = []
+    for number, ticker in enumerate(["ABC", "DEF"]):
+        row = (f"raw/{ticker}/1d/2024.json", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 1.0, None, None)
+        refresh.refresh_batch(spark.createDataFrame([row], bronze), number, *paths)
+        seen.append(files())
+    assert set(seen[1]) == {"ABC", "DEF"} and seen[1]["ABC"] == seen[0]["ABC"]
