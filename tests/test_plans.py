@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from candlelake.functions.times import whole_seconds
 from candlelake.operators import analytics
 from candlelake.operators.clean import clean_bronze
 from candlelake.plans.refresh import silver_metrics
@@ -64,6 +67,13 @@ def test_gold_is_checked_and_written_in_the_order_of_the_indicators(spark):
     assert sorts(with_checked_keys(gold).sortWithinPartitions("ticker", "interval", "ts")) == 1
 
 
+def test_only_times_with_a_fraction_are_rebuilt(spark):
+    times = [dt.datetime(2024, 3, 10, 2, 30, 15), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), None]
+    rows = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz").select(whole_seconds(F.col("ts")).alias("ts"))
+    assert [r.ts for r in rows.collect()] == [times[0], dt.datetime(1969, 12, 31, 23, 59, 59), None]
+    assert "ELSE make_timestamp_ntz" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cleaning_shuffles_once_on_the_candle_key(spark):
     raw = spark.createDataFrame(
         [("raw/ABC/1d/2024.json", f"2024-01-{d:02d}", 1.0, 1.0, 1.0, 1.0, 1.0, None, None) for d in range(1, 20)],
