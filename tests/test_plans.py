@@ -88,3 +88,9 @@ def test_ticker_reads_prune_partitions(spark):
     plan = silver._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ticker" in plan and "0007" in plan
     assert {r.ticker for r in silver.collect()} == {"0007"}
+
+
+def test_ticker_reads_list_only_the_folders_of_those_tickers(spark):
+    path = stored_silver(spark)
+    assert {file.split("ticker=")[1][:4] for file in scan_silver(spark, path, ["0007"]).inputFiles()} == {"0007"}
+    assert scan_silver(spark, path, ["ZZZ"]).isEmpty() and scan_silver(spark, path, []).count() == 240
