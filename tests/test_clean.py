@@ -91,3 +91,19 @@ def test_filter_tickers_exact_and_empty_list(spark):
     assert sorted(r.ticker for r in clean.filter_tickers(df, ["ZRVK", "0007"]).collect()) == ["0007", "ZRVK"]
     assert clean.filter_tickers(df, []).count() == 4
     assert clean.filter_tickers(df, None).count() == 4
+
+
+def test_lineage_searches_a_path_once_for_both_columns(spark):
+    paths = [
+        "raw/SBER/1d/2024.json", "s3a://lake/raw/ticker=0007/interval=1m/year=2024/month=3/part-0.json", "ticker=ABC/interval=1d/a.json",
+        "raw/xticker=ABC/interval=1d/a.json", "raw/ticker=ABC/interval=1m/DEF/1d/a.json", "raw/toolong/1d/ticker=ABC/interval=1m/a.json",
+        "raw/ABC/1h/2024.json", "a=b/ABC/1m/x.json", "", None,
+    ]
+    rows = spark.createDataFrame([(n, p) for n, p in enumerate(paths)], "n int, file_path string")
+    found = clean.with_lineage(rows)
+    assert found.columns == ["n", "file_path", "ticker", "interval"]
+    path = F.col("file_path")
+    apart = rows.select("n", "file_path", path_ticker(path).alias("ticker"), path_interval(path).alias("interval"))
+    assert sorted(found.collect(), key=lambda r: r.n) == sorted(apart.collect(), key=lambda r: r.n)
+    assert [r.ticker for r in found.orderBy("n").collect()] == ["SBER", "0007", "ABC", None, "DEF", "ABC", None, "ABC", None, None]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") <= 3
